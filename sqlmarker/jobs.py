@@ -13,11 +13,15 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sqlmarker.operators import hierarchy, quality, relational, reporting
-from sqlmarker.plans import grading, submissions as subs
+from sqlmarker.functions.cells import cells_column
+from sqlmarker.functions.sql_dialect import prepare_query
+from sqlmarker.operators import hierarchy, quality, relational, reporting, similarity
+from sqlmarker.plans import grading, grading_reports, keys
+from sqlmarker.plans import submissions as subs
 from sqlmarker.plans.execution import ResultStore, run_statements, statement_results
 from sqlmarker.session import apply_defaults, fresh_work_path, work_path
 from sqlmarker.sources.tables import read_table, register_order_views
+from sqlmarker.streaming import submissions as streams
 
 # The assignment graded by the single-assignment jobs when none is given.
 DEFAULT_ASSIGNMENT = 1
@@ -306,3 +310,147 @@ def resume_grading(
     root = work_path(spark, "resume", _data_key(data_dir), f"assignment={assignment}")
     detail = _grading_detail(spark, data_dir, assignment, store_root=f"{root}/store", stop_after=stop_after)
     return grading.write_verdicts(detail, f"{root}/verdicts")
+
+
+def _detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grade_all(spark, data_dir)
+
+
+def run_statements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate each distinct answer text of all uploads once; one row per text."""
+    apply_defaults(spark)
+    register_order_views(spark, data_dir)
+    store = ResultStore(spark, fresh_work_path(spark, "results"))
+    answers = grading.cut_files(_t(spark, data_dir, "submissions")).where(F.col("utf8"))
+    run_statements(spark, answers.select("statement"), store)
+    return grading_reports.statement_table(statement_results(store))
+
+
+def classify_query_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grading_reports.classify_query_outcomes(_detail(spark, data_dir))
+
+
+def compare_exact_unordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grading_reports.compare_exact_unordered(_detail(spark, data_dir))
+
+
+def compare_exact_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grading_reports.compare_exact_ordered(_detail(spark, data_dir))
+
+
+def missing_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grading_reports.missing_columns(_detail(spark, data_dir))
+
+
+def row_count_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grading_reports.row_count_match(_detail(spark, data_dir))
+
+
+def mismatch_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grading_reports.mismatch_diagnostics(_detail(spark, data_dir))
+
+
+def grade_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grading_reports.grade_summary(
+        _detail(spark, data_dir), _t(spark, data_dir, "submissions"), _t(spark, data_dir, "questions")
+    )
+
+
+def question_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grading_reports.question_difficulty(
+        _detail(spark, data_dir), _t(spark, data_dir, "submissions"), _t(spark, data_dir, "questions")
+    )
+
+
+def common_wrong_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return grading_reports.common_wrong_answers(_detail(spark, data_dir))
+
+
+def _model_store(spark: SparkSession, data_dir: str) -> ResultStore:
+    apply_defaults(spark)
+    register_order_views(spark, data_dir)
+    return ResultStore(spark, fresh_work_path(spark, "keys_store"))
+
+
+def build_answer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _model_store(spark, data_dir)
+    return keys.build_answer_keys(spark, _t(spark, data_dir, "questions"), store, fresh_work_path(spark, "answer_keys"))
+
+
+def casefold_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased result labels of every model query (analysis only; nothing is executed)."""
+    apply_defaults(spark)
+    register_order_views(spark, data_dir)
+    qs = subs.model_questions(_t(spark, data_dir, "questions")).select("assignment", "question", "sql")
+    rows = []
+    for q in qs.collect():
+        labels = spark.sql(prepare_query(q["sql"])).columns
+        rows.append((q["assignment"], q["question"], [x.lower() for x in labels]))
+    return spark.createDataFrame(rows, "assignment int, question int, labels array<string>")
+
+
+def sink_answer_key_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the keys as CSV files and list what was written, one row per key file."""
+    store = _model_store(spark, data_dir)
+    root = fresh_work_path(spark, "answer_key_csv")
+    keys.sink_answer_key_csv(spark, _t(spark, data_dir, "questions"), store, root)
+    found = keys.list_key_files(spark, root)
+    return spark.createDataFrame(found, "assignment int, question int, path string")
+
+
+def source_answer_key_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _model_store(spark, data_dir)
+    root = fresh_work_path(spark, "answer_key_csv")
+    keys.sink_answer_key_csv(spark, _t(spark, data_dir, "questions"), store, root)
+    return keys.source_answer_key_csv(spark, root)
+
+
+def stringify_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    heads = _t(spark, data_dir, "order_headers")
+    positional = heads.toDF(*[f"_c{i}" for i in range(len(heads.columns))])
+    return positional.select(F.col("_c0").alias("order_id"), cells_column(positional).alias("cells"))
+
+
+def similar_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    submissions = _t(spark, data_dir, "submissions")
+    latest = subs.latest_submissions(submissions).select("submission_id")
+    answers = subs.split_statements(submissions).join(latest, "submission_id", "left_semi")
+    files = answers.groupBy("submission_id", "assignment", "student").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("question", "answer"))), lambda x: x["answer"]), " ").alias("text")
+    )
+    pairs = similarity.similar_pairs(
+        files.select(F.col("submission_id").alias("id"), F.col("assignment").alias("grp"), F.col("student").alias("owner"), "text")
+    )
+    return pairs.select("id_a", "id_b", F.col("grp").cast("int").alias("assignment"), "similarity")
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = fresh_work_path(spark, "streams", name)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_submission_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    source, glob = data_dir, "submissions.parquet"
+    schema = _t(spark, data_dir, "submissions").schema
+    out, ckpt = _stream_paths(spark, "counts")
+    return streams.run_submission_counts(
+        spark, source, schema, _t(spark, data_dir, "assignments"), out, ckpt, file_glob=glob
+    )
+
+
+def stream_latest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    source, glob = data_dir, "submissions.parquet"
+    schema = _t(spark, data_dir, "submissions").schema
+    out, ckpt = _stream_paths(spark, "latest")
+    return streams.run_latest_submissions(spark, source, schema, out, ckpt, file_glob=glob)
+
+
+def stream_grade_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_defaults(spark)
+    register_order_views(spark, data_dir)
+    source, glob = data_dir, "submissions.parquet"
+    schema = _t(spark, data_dir, "submissions").schema
+    out, ckpt = _stream_paths(spark, "grade")
+    return streams.run_grade_submissions(
+        spark, source, schema, _t(spark, data_dir, "questions"), data_dir, out, ckpt, file_glob=glob
+    )
