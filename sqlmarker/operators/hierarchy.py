@@ -130,3 +130,33 @@ def employee_team_sizes(employees: DataFrame, order_headers: DataFrame) -> DataF
             ),
         )
     )
+
+
+# Standard SQL stating what the two jobs above return (tests compare on DuckDB).
+EMPLOYEE_REPORTING_DEPTH_SQL = """
+WITH RECURSIVE walk(employee_id, depth, top_id) AS (
+    SELECT employee_id, 0, employee_id FROM employees WHERE reports_to IS NULL
+    UNION ALL
+    SELECT e.employee_id, w.depth + 1, w.top_id FROM employees e JOIN walk w ON e.reports_to = w.employee_id
+)
+SELECT e.employee_id, CAST(w.depth AS INTEGER) AS depth, w.top_id
+FROM employees e LEFT JOIN walk w ON w.employee_id = e.employee_id
+"""
+EMPLOYEE_TEAM_SIZES_SQL = """
+WITH RECURSIVE up(member, manager) AS (
+    SELECT employee_id, reports_to FROM employees WHERE reports_to IS NOT NULL
+    UNION
+    SELECT u.member, e.reports_to FROM up u JOIN employees e ON e.employee_id = u.manager
+    WHERE e.reports_to IS NOT NULL
+),
+team AS (SELECT DISTINCT member, manager FROM up WHERE member <> manager),
+own AS (SELECT employee_id, count(DISTINCT order_id) AS n FROM order_headers
+        WHERE employee_id IS NOT NULL GROUP BY employee_id)
+SELECT e.employee_id,
+       (SELECT count(*) FROM employees x WHERE x.reports_to = e.employee_id) AS direct,
+       (SELECT count(*) FROM team t WHERE t.manager = e.employee_id) AS team,
+       coalesce((SELECT n FROM own WHERE own.employee_id = e.employee_id), 0)
+       + coalesce((SELECT sum(own.n) FROM team t JOIN own ON own.employee_id = t.member
+                   WHERE t.manager = e.employee_id), 0) AS team_orders
+FROM employees e
+"""

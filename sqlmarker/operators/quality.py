@@ -240,3 +240,54 @@ def _next_version(current: str) -> int:
 def read_merged_order_headers(spark: SparkSession, target_path: str) -> DataFrame | None:
     current = _current_version(spark, target_path)
     return spark.read.parquet(current) if current else None
+
+
+# Standard SQL stating what the checks above return (tests compare on DuckDB).
+DISTINCT_ORDER_LINES_SQL = (
+    "SELECT DISTINCT order_id, product_id, unit_price, quantity, discount FROM order_details"
+)
+DEDUPE_CUSTOMERS_SQL = (
+    "SELECT customer_id, any_value(company_name) AS company_name, any_value(city) AS city, "
+    "any_value(country) AS country, any_value(fax) AS fax, count(*) AS copies FROM customers GROUP BY customer_id"
+)
+VALIDATE_ORDER_TABLES_SQL = """
+WITH oh AS (SELECT count(*) AS n FROM order_headers),
+     od AS (SELECT count(*) AS n FROM order_details),
+     cu AS (SELECT count(*) AS n FROM customers),
+     rep AS (
+        SELECT (SELECT n FROM oh) - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_headers))
+             + (SELECT n FROM od) - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_details))
+             + (SELECT n FROM cu) - (SELECT count(*) FROM (SELECT DISTINCT * FROM customers)) AS n)
+SELECT 'orders_unknown_customer' AS "check",
+       (SELECT count(*) FROM order_headers o WHERE customer_id IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = o.customer_id)) AS bad,
+       (SELECT n FROM oh) AS total
+UNION ALL SELECT 'orders_null_customer', (SELECT count(*) FROM order_headers WHERE customer_id IS NULL), (SELECT n FROM oh)
+UNION ALL SELECT 'orders_unknown_shipper',
+       (SELECT count(*) FROM order_headers o WHERE ship_via IS NOT NULL
+          AND NOT EXISTS (SELECT 1 FROM shippers s WHERE s.shipper_id = o.ship_via)), (SELECT n FROM oh)
+UNION ALL SELECT 'orders_shipped_before_ordered',
+       (SELECT count(*) FROM order_headers WHERE shipped_date < order_date), (SELECT n FROM oh)
+UNION ALL SELECT 'lines_unknown_order',
+       (SELECT count(*) FROM order_details d
+          WHERE NOT EXISTS (SELECT 1 FROM order_headers o WHERE o.order_id = d.order_id)), (SELECT n FROM od)
+UNION ALL SELECT 'lines_unknown_product',
+       (SELECT count(*) FROM order_details d
+          WHERE NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = d.product_id)), (SELECT n FROM od)
+UNION ALL SELECT 'lines_bad_quantity', (SELECT count(*) FROM order_details WHERE quantity <= 0), (SELECT n FROM od)
+UNION ALL SELECT 'repeated_rows', (SELECT n FROM rep), (SELECT n FROM oh) + (SELECT n FROM od) + (SELECT n FROM cu)
+"""
+QUARANTINE_ORDER_LINES_SQL = """
+WITH lines AS (SELECT DISTINCT order_id, product_id, unit_price, quantity, discount FROM order_details),
+     pairs AS (SELECT order_id, product_id, count(*) AS n FROM lines GROUP BY order_id, product_id)
+SELECT l.order_id, l.product_id, l.unit_price, l.quantity, l.discount,
+       CASE WHEN NOT EXISTS (SELECT 1 FROM order_headers o WHERE o.order_id = l.order_id) THEN 'unknown_order'
+            WHEN NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = l.product_id) THEN 'unknown_product'
+            WHEN l.quantity <= 0 THEN 'bad_quantity'
+            WHEN p.n > 1 THEN 'conflicting_line' END AS reason
+FROM lines l JOIN pairs p ON p.order_id = l.order_id AND p.product_id = l.product_id
+"""
+UPSERT_ORDER_HEADERS_SQL = (
+    "SELECT DISTINCT order_id, customer_id, employee_id, order_date, shipped_date, ship_via, freight, ship_country "
+    "FROM order_headers"
+)

@@ -227,3 +227,81 @@ def line_amounts(order_details: DataFrame) -> DataFrame:
         "product_id",
         line_net(F.col("unit_price"), F.col("discount"), F.col("quantity")).cast("double").alias("net"),
     )
+
+
+# Standard SQL stating what each query above returns, over tables of the same
+# names; the tests run it on DuckDB and compare.  Text comparisons spell out the
+# case-insensitive matching with lower() and ILIKE.
+ALL_CUSTOMERS_SQL = "SELECT * FROM customers"
+SUPPLIER_CONTACT_TITLES_SQL = "SELECT DISTINCT contact_title FROM suppliers"
+CUSTOMERS_IN_CITY_SQL = (
+    "SELECT company_name, contact_name, city FROM customers WHERE lower(city) = 'velmora'"
+)
+CUSTOMERS_IN_SECOND_CITY_SQL = (
+    "SELECT company_name, contact_name, city FROM customers WHERE lower(city) = 'kalotor'"
+)
+ORDERS_BY_FREIGHT_SQL = (
+    "SELECT order_id, order_date, shipped_date, customer_id, freight FROM order_headers "
+    "ORDER BY freight DESC NULLS LAST"
+)
+SALES_CONTACTS_BY_COMPANY_SQL = (
+    "SELECT city, company_name, contact_name, contact_title FROM customers "
+    "WHERE contact_title ILIKE '%sales%' ORDER BY lower(company_name) NULLS FIRST"
+)
+CUSTOMERS_WITH_FAX_SQL = (
+    "SELECT company_name, contact_name, city, country, fax FROM customers WHERE fax IS NOT NULL"
+)
+CUSTOMERS_IN_COUNTRY_WITH_FAX_SQL = (
+    "SELECT company_name, contact_name, city, country, fax FROM customers "
+    "WHERE lower(country) = 'belmora' AND fax IS NOT NULL"
+)
+CUSTOMERS_IN_COUNTRIES_OUTSIDE_CITIES_SQL = (
+    "SELECT company_name, contact_name, city, country, region FROM customers "
+    "WHERE lower(country) IN ('avaria', 'costavia', 'dunmark', 'estrel', 'galdora', 'lunessa') "
+    "AND lower(city) NOT IN ('velmora', 'kalotor', 'marzen')"
+)
+ORDERS_TO_COUNTRIES_WITH_EMPLOYEE_SQL = (
+    "SELECT e.last_name, o.order_id, o.ship_name, o.ship_country, o.freight "
+    "FROM order_headers o JOIN employees e ON e.employee_id = o.employee_id "
+    "WHERE lower(o.ship_country) IN ('norrhavn', 'jorvik') "
+    "AND o.ship_via IN (SELECT shipper_id FROM shippers)"
+)
+CONTACTS_PER_COUNTRY_SQL = "SELECT country, count(contact_name) AS contacts FROM customers GROUP BY country"
+STOCKED_PRODUCTS_IN_PRICE_BAND_SQL = (
+    "SELECT * FROM products WHERE unit_price > 20 AND unit_price < 50 AND units_in_stock > 0"
+)
+MANAGERS_PER_TITLE_SQL = (
+    "SELECT count(customer_id) AS customers, contact_title FROM customers "
+    "WHERE contact_title ILIKE '%manager%' GROUP BY contact_title"
+)
+NON_SALES_MANAGERS_PER_TITLE_SQL = (
+    "SELECT count(customer_id) AS customers, contact_title FROM customers WHERE customer_id IN "
+    "(SELECT customer_id FROM customers WHERE contact_title ILIKE '%manager%' "
+    "AND contact_title NOT ILIKE '%sales%') GROUP BY contact_title"
+)
+ORDER_DISCOUNT_PRODUCT_SQL = (
+    "SELECT CAST(sum(CAST(d.unit_price AS DECIMAL(12,4)) * (CAST(d.unit_price AS DECIMAL(12,4)) * d.discount) "
+    "* CAST(d.quantity AS DECIMAL(7,0))) AS DOUBLE) AS amount, d.order_id, o.customer_id "
+    "FROM order_details d JOIN order_headers o ON d.order_id = o.order_id "
+    "GROUP BY d.order_id, o.customer_id ORDER BY o.customer_id NULLS FIRST, d.order_id"
+)
+ORDER_TOTALS_WITH_REP_SQL = (
+    'SELECT d.order_id AS "Order Number", o.customer_id AS "Customer", c.company_name AS "Company", '
+    'e.first_name AS "Rep First", e.last_name AS "Rep Last", '
+    'CAST(sum(d.unit_price * (1 - d.discount) * d.quantity) AS DOUBLE) AS "Order Total" '
+    "FROM order_details d JOIN order_headers o ON d.order_id = o.order_id "
+    "JOIN customers c ON c.customer_id = o.customer_id JOIN employees e ON e.employee_id = o.employee_id "
+    "GROUP BY d.order_id, o.customer_id, c.company_name, e.first_name, e.last_name "
+    "ORDER BY c.company_name NULLS FIRST"
+)
+ORDERS_OF_KNOWN_CUSTOMERS_SQL = (
+    "SELECT order_id, customer_id, employee_id, order_date, freight FROM order_headers "
+    "WHERE customer_id IN (SELECT customer_id FROM customers)"
+)
+ORDER_LINES_WITH_ORDERS_SQL = (
+    "SELECT d.order_id, d.product_id, d.quantity, o.customer_id, o.employee_id, o.order_date "
+    "FROM order_details d JOIN order_headers o ON d.order_id = o.order_id"
+)
+LINE_AMOUNTS_SQL = (
+    "SELECT order_id, product_id, CAST(unit_price * (1 - discount) * quantity AS DOUBLE) AS net FROM order_details"
+)

@@ -16,7 +16,10 @@ from pyspark.sql.window import Window
 
 from sqlmarker.functions.money import line_net
 
-_NET = line_net(F.col("unit_price"), F.col("discount"), F.col("quantity"))
+
+
+def _net():
+    return line_net(F.col("unit_price"), F.col("discount"), F.col("quantity"))
 
 
 def unique_order_headers(order_headers: DataFrame, *columns: str) -> DataFrame:
@@ -27,14 +30,14 @@ def unique_order_headers(order_headers: DataFrame, *columns: str) -> DataFrame:
 
 def order_net_totals(order_details: DataFrame) -> DataFrame:
     """Exact net total (decimal) and line count per order_id over all lines, repeats included."""
-    return order_details.groupBy("order_id").agg(F.sum(_NET).alias("total"), F.count(F.lit(1)).alias("lines"))
+    return order_details.groupBy("order_id").agg(F.sum(_net()).alias("total"), F.count(F.lit(1)).alias("lines"))
 
 
 def revenue_by_product(order_details: DataFrame, products: DataFrame) -> DataFrame:
     per_product = order_details.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.col("quantity").cast("bigint")).alias("units"),
-        F.sum(_NET).cast("double").alias("revenue"),
+        F.sum(_net()).cast("double").alias("revenue"),
     )
     names = products.select("product_id", "product_name")
     return per_product.join(names, "product_id", "left").select(
@@ -158,3 +161,46 @@ def approx_top_products(order_details: DataFrame, min_share: float = 0.02) -> Da
     total = order_details.count()
     per_product = order_details.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
     return per_product.where(F.col("lines") >= F.lit(total * min_share * 0.75)).select("product_id", "lines")
+
+
+# Standard SQL stating what the reports above return (tests compare on DuckDB).
+_NET_SQL = "d.unit_price * (1 - d.discount) * d.quantity"
+REVENUE_BY_PRODUCT_SQL = f"""
+SELECT d.product_id, any_value(p.product_name) AS product_name, count(*) AS lines,
+       sum(d.quantity) AS units, CAST(sum({_NET_SQL}) AS DOUBLE) AS revenue
+FROM order_details d LEFT JOIN products p ON p.product_id = d.product_id
+GROUP BY d.product_id
+"""
+REVENUE_BY_CUSTOMER_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, customer_id FROM order_headers)
+SELECT o.customer_id, count(DISTINCT o.order_id) AS orders, CAST(sum({_NET_SQL}) AS DOUBLE) AS revenue
+FROM order_details d JOIN o ON o.order_id = d.order_id GROUP BY o.customer_id
+"""
+MONTHLY_SALES_BY_EMPLOYEE_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, employee_id, order_date FROM order_headers)
+SELECT o.employee_id, any_value(e.last_name) AS last_name, CAST(date_trunc('month', o.order_date) AS DATE) AS month,
+       count(DISTINCT o.order_id) AS orders, CAST(sum({_NET_SQL}) AS DOUBLE) AS revenue
+FROM order_details d JOIN o ON o.order_id = d.order_id LEFT JOIN employees e ON e.employee_id = o.employee_id
+GROUP BY o.employee_id, CAST(date_trunc('month', o.order_date) AS DATE)
+"""
+SHIPPER_PERFORMANCE_SQL = """
+WITH o AS (SELECT DISTINCT order_id, ship_via, order_date, shipped_date, required_date FROM order_headers
+           WHERE ship_via IS NOT NULL AND shipped_date IS NOT NULL)
+SELECT o.ship_via, any_value(s.company_name) AS company_name, count(*) AS orders,
+       avg((epoch_us(o.shipped_date) - epoch_us(o.order_date)) / 86400000000.0) AS avg_days,
+       CAST(count(*) FILTER (WHERE o.shipped_date > o.required_date) AS DOUBLE) / count(*) AS late_share
+FROM o LEFT JOIN shippers s ON s.shipper_id = o.ship_via GROUP BY o.ship_via
+"""
+PRODUCTS_TO_REORDER_SQL = """
+SELECT p.product_id, p.product_name, p.units_in_stock, p.units_on_order, p.reorder_level,
+       s.company_name AS supplier_name
+FROM products p LEFT JOIN suppliers s ON s.supplier_id = p.supplier_id
+WHERE NOT p.discontinued AND p.units_in_stock + p.units_on_order <= p.reorder_level
+"""
+TOP_ORDERS_BY_TOTAL_SQL = f"""
+WITH t AS (SELECT d.order_id, sum({_NET_SQL}) AS total FROM order_details d GROUP BY d.order_id),
+     o AS (SELECT DISTINCT order_id, customer_id FROM order_headers)
+SELECT CAST(row_number() OVER (ORDER BY t.total DESC, t.order_id) AS INTEGER) AS rank, t.order_id, o.customer_id,
+       CAST(t.total AS DOUBLE) AS total
+FROM t JOIN o ON o.order_id = t.order_id ORDER BY t.total DESC, t.order_id LIMIT 100
+"""

@@ -302,3 +302,39 @@ def statements_to_run(statements: DataFrame) -> DataFrame:
     """The distinct normalised statement texts of a set of answers."""
     return statements.select(statement_text(F.col("sql")).alias("statement")).distinct()
 
+
+
+# Standard SQL stating what some of the views above return (tests compare on DuckDB).
+_UNIQUE_SUBMISSIONS_SQL = "(SELECT DISTINCT ON (submission_id) * FROM submissions)"
+_STUDENT_SQL = "CASE WHEN instr(file_name, '_') > 1 THEN split_part(file_name, '_', 1) END"
+STUDENT_FROM_FILENAME_SQL = f"""
+SELECT submission_id, file_name, student,
+       upper(substr(student, 1, 1)) || lower(substr(student, 2)) AS display
+FROM (SELECT submission_id, file_name, {_STUDENT_SQL} AS student FROM {_UNIQUE_SUBMISSIONS_SQL})
+"""
+SELECT_ANSWER_SET_SQL = f"""
+SELECT submission_id, assignment, file_name FROM {_UNIQUE_SUBMISSIONS_SQL} s
+WHERE NOT EXISTS (SELECT 1 FROM questions q WHERE q.assignment = s.assignment)
+"""
+LATE_SUBMISSIONS_SQL = f"""
+SELECT s.submission_id, s.assignment, s.file_name, s.submitted_at,
+       CAST(floor((epoch_us(s.submitted_at) - epoch_us(a.due_at)) / 60000000.0) AS BIGINT) AS minutes_late
+FROM {_UNIQUE_SUBMISSIONS_SQL} s JOIN assignments a ON a.assignment = s.assignment
+WHERE s.submitted_at > a.due_at
+"""
+LATEST_SUBMISSIONS_SQL = f"""
+WITH s AS (SELECT submission_id, assignment, file_name, submitted_at, {_STUDENT_SQL} AS student
+           FROM {_UNIQUE_SUBMISSIONS_SQL} WHERE NOT (file_name LIKE '.%' OR file_name LIKE '\\_%' ESCAPE '\\')),
+     r AS (SELECT *, row_number() OVER (PARTITION BY assignment, student
+                                        ORDER BY submitted_at DESC, submission_id DESC) AS rn,
+                  count(*) OVER (PARTITION BY assignment, student) AS uploads
+           FROM s WHERE student IS NOT NULL)
+SELECT assignment, student, submission_id, file_name, submitted_at, uploads FROM r WHERE rn = 1
+"""
+IDENTICAL_SUBMISSIONS_SQL = f"""
+WITH s AS (SELECT submission_id, content, {_STUDENT_SQL} AS student FROM {_UNIQUE_SUBMISSIONS_SQL}
+           WHERE NOT (file_name LIKE '.%' OR file_name LIKE '\\_%' ESCAPE '\\') AND octet_length(content) > 0)
+SELECT min(submission_id) AS first_id, list(submission_id ORDER BY submission_id) AS ids,
+       coalesce(list(DISTINCT student ORDER BY student) FILTER (WHERE student IS NOT NULL), []) AS students
+FROM s GROUP BY content HAVING count(*) >= 2
+"""
