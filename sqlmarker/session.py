@@ -20,7 +20,7 @@ RECOMMENDED_CONF = {
 def build_session(master: str = "local[*]", app_name: str = "sqlmarker", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
