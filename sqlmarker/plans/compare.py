@@ -72,7 +72,7 @@ def compare_results(pairs: DataFrame, results: DataFrame, store: ResultStore) ->
     )
     flagged = joined.withColumn("candidate", candidate).withColumn(
         "candidate_ordered", candidate & (F.col("a_fpo") == F.col("k_fpo"))
-    ).persist()
+    )
     rows = ordered_rows(store)
     cand = flagged.where("candidate").select("a", "k")
     cand_o = flagged.where("candidate_ordered AND ordered").select("a", "k")

@@ -327,3 +327,16 @@ def statement_results(store: ResultStore) -> DataFrame:
             F.when(F.col("status") == "ok", F.coalesce("fp_ordered", F.lit(0).cast("decimal(38,0)"))).alias("fp_ordered"),
         )
     )
+
+
+def snapshot_results(store: ResultStore) -> DataFrame:
+    """statement_results written to a new folder of the store and read back.
+
+    The store's folders grow between runs, so a cached DataFrame over them
+    would be matched by Spark's cache manager to later reads of the same paths
+    and serve stale rows.  A snapshot under a unique path is a fixed table:
+    it can be reused freely and also cuts the lineage of the comparison plans.
+    """
+    path = f"{store.root}/snapshots/{uuid.uuid4().hex}"
+    statement_results(store).write.mode("overwrite").parquet(path)
+    return store.spark.read.parquet(path)

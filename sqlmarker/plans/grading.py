@@ -26,6 +26,8 @@ The pipeline, all on Spark:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ from sqlmarker.functions.submission_text import (
     statement_text,
 )
 from sqlmarker.plans.compare import compare_results
-from sqlmarker.plans.execution import ResultStore, run_statements, statement_id, statement_results
+from sqlmarker.plans.execution import ResultStore, run_statements, snapshot_results, statement_id
 from sqlmarker.plans.submissions import gradable_files, model_questions
 
 OPTIONAL_LABELS = ("fax",)
@@ -126,7 +128,7 @@ def evaluate(
         answers.where(F.col("utf8")).select("statement").unionByName(keys.select(F.col("key_statement").alias("statement")))
     )
     run_statements(spark, to_run, store, concurrency=concurrency, stop_after=stop_after)
-    results = statement_results(store)
+    results = snapshot_results(store)
     failed = keys.join(results, keys.key_rid == results.rid).where(F.col("status") != "ok").select(
         "assignment", "question", "error_class"
     )
@@ -239,9 +241,13 @@ def grade(
     stop_after: int | None = None,
 ) -> DataFrame:
     """Full grading detail: one row per (submission_id, question) with every intermediate column."""
-    answers = cut_files(submissions, assignment).persist()
+    # The cut answers are used twice (to run and to grade); writing them once
+    # reads and decodes every file a single time and fixes the table for both.
+    answers_path = f"{store.root}/answers/{uuid.uuid4().hex}"
+    cut_files(submissions, assignment).write.mode("overwrite").parquet(answers_path)
+    answers = spark.read.parquet(answers_path)
     keys = model_keys(questions, assignment)
-    results = evaluate(spark, answers, keys, store, concurrency=concurrency, stop_after=stop_after).persist()
+    results = evaluate(spark, answers, keys, store, concurrency=concurrency, stop_after=stop_after)
     outcomes = answer_outcomes(answers, keys, results)
     return grade_answers(outcomes, results, store, optional_labels)
 
