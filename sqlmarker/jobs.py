@@ -261,6 +261,17 @@ def latest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def question_answer_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per question, how long students keep reworking their answer after their first upload.
+
+    The answer history is written once below the checkpoint root, so the three
+    passes over it read narrow rows instead of decoding every file again.
+    """
+    path = fresh_work_path(spark, "answer-history")
+    subs.answer_history(_t(spark, data_dir, "submissions")).write.mode("overwrite").parquet(path)
+    return subs.question_answer_times(spark.read.parquet(path))
+
+
 def identical_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return subs.identical_submissions(_t(spark, data_dir, "submissions"))
 
@@ -362,6 +373,16 @@ def question_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def late_penalty_grades(spark: SparkSession, data_dir: str, points_per_day: float = 10.0) -> DataFrame:
+    """Scores of the latest uploads of every assignment, less points_per_day per started day late."""
+    submissions = _t(spark, data_dir, "submissions")
+    questions = _t(spark, data_dir, "questions")
+    summary = grading_reports.grade_summary(_detail(spark, data_dir), submissions, questions)
+    return grading_reports.late_penalty_grades(
+        summary, subs.latest_submissions(submissions), _t(spark, data_dir, "assignments"), questions, points_per_day
+    )
+
+
 def common_wrong_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return grading_reports.common_wrong_answers(_detail(spark, data_dir))
 

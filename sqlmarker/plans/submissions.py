@@ -298,6 +298,78 @@ def approx_distinct_answers(statements: DataFrame, relative_error: float = 0.01)
     )
 
 
+def answer_history(submissions: DataFrame) -> DataFrame:
+    """Every answer of every named student's upload, with the upload time.
+
+    Columns: assignment, student, question, submission_id, submitted_at and
+    text (the answer as it is run, see statement_text).
+    """
+    files = gradable_files(submissions).where(F.col("text").isNotNull() & F.col("student").isNotNull())
+    cut = files.select(
+        "assignment",
+        "student",
+        "submission_id",
+        "submitted_at",
+        F.posexplode(cut_answers(flatten_whitespace(F.col("text")))).alias("pos", "answer"),
+    )
+    return cut.select(
+        F.col("assignment").cast("int"),
+        "student",
+        (F.col("pos") + 1).cast("int").alias("question"),
+        "submission_id",
+        "submitted_at",
+        statement_text(after_first_hash(F.col("answer"))).alias("text"),
+    )
+
+
+def question_answer_times(history: DataFrame) -> DataFrame:
+    """Per question: how long students keep changing their answer, to spot questions that cause rework.
+
+    A student's answer to a question settles at the earliest upload from which
+    its text no longer changes; uploads without that question do not count.
+    The settle time is the whole minutes from the student's first upload of the
+    assignment to that upload.  Per (assignment, question): students who
+    answered, how many changed their answer at least once, and the median and
+    largest settle time.
+
+    Only group-bys are used, never a window over one student's uploads, so a
+    student with a great many uploads is combined map-side like any other.
+    Uploads are ordered by (submitted_at, submission_id).  The median is exact:
+    it keeps one count per distinct settle time, and whole minutes within the
+    span of the uploads bound those, whatever the number of students.
+    """
+    keys = ["assignment", "student", "question"]
+    h = history.withColumn("at", F.struct("submitted_at", "submission_id"))
+    final = h.groupBy(keys).agg(F.max_by("text", "at").alias("final"))
+    changed = (
+        h.join(final, keys)
+        .groupBy(keys)
+        .agg(F.max(F.when(F.col("text") != F.col("final"), F.col("at"))).alias("changed_at"))
+    )
+    settled = (
+        h.join(changed, keys)
+        .where(F.col("changed_at").isNull() | (F.col("at") > F.col("changed_at")))
+        .groupBy(keys)
+        .agg(
+            F.min("at").alias("settled"),
+            F.max(F.col("changed_at").isNotNull().cast("int")).alias("reworked"),
+        )
+    )
+    first = history.groupBy("assignment", "student").agg(F.min("submitted_at").alias("first_at"))
+    micros = F.unix_micros(F.col("settled.submitted_at").cast("timestamp")) - F.unix_micros(
+        F.col("first_at").cast("timestamp")
+    )
+    minutes = settled.join(first, ["assignment", "student"]).select(
+        "assignment", "question", "reworked", F.floor(micros / F.lit(60_000_000)).cast("bigint").alias("minutes")
+    )
+    return minutes.groupBy("assignment", "question").agg(
+        F.count(F.lit(1)).cast("bigint").alias("students"),
+        F.sum("reworked").cast("bigint").alias("reworked"),
+        F.median("minutes").cast("double").alias("median_settle_minutes"),
+        F.max("minutes").cast("bigint").alias("max_settle_minutes"),
+    )
+
+
 def statements_to_run(statements: DataFrame) -> DataFrame:
     """The distinct normalised statement texts of a set of answers."""
     return statements.select(statement_text(F.col("sql")).alias("statement")).distinct()
