@@ -257,21 +257,31 @@ def merge_latest(current: DataFrame | None, latest: DataFrame) -> DataFrame:
 def identical_submissions(submissions: DataFrame) -> DataFrame:
     """Groups of distinct uploads with byte-identical, non-empty content.
 
-    Files are grouped by a SHA-256 of the bytes and then compared on the bytes
-    themselves, so a hash collision can never merge different files.  Only
-    ids and student names are gathered per group, never contents.
+    Files are first grouped by a SHA-256 of their bytes on narrow rows (id,
+    name, digest), so most file contents never enter a shuffle.  Only files
+    whose digest occurs for two or more ids are then compared on the bytes
+    themselves, so a hash collision can never merge different files.  AQE
+    broadcasts the candidate ids when it measures them small; otherwise the
+    bytes of the candidates alone are shuffled.  Only ids and student names
+    are gathered per group, never contents.
     """
-    subs = (
-        visible(unique_submissions(submissions))
-        .where(F.octet_length("content") > 0)
-        .select(
-            "submission_id",
-            student_from_file_name(F.col("file_name")).alias("student"),
-            F.sha2(F.col("content"), 256).alias("digest"),
-            "content",
-        )
+    narrow = submissions.select(
+        "submission_id",
+        "file_name",
+        F.sha2(F.col("content"), 256).alias("digest"),
+        F.octet_length("content").alias("bytes"),
+    )
+    files = (
+        visible(unique_submissions(narrow))
+        .where(F.col("bytes") > 0)
+        .select("submission_id", student_from_file_name(F.col("file_name")).alias("student"), "digest")
+    )
+    shared = files.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("digest")
+    candidates = files.join(shared, "digest", "left_semi")
+    contents = unique_submissions(
+        submissions.select("submission_id", "content").join(candidates.select("submission_id"), "submission_id", "left_semi")
     )
-    groups = subs.groupBy("digest", "content").agg(
+    groups = candidates.join(contents, "submission_id").groupBy("digest", "content").agg(
         F.array_sort(F.collect_list("submission_id")).alias("ids"),
         F.array_sort(F.collect_set("student")).alias("students"),
     )
