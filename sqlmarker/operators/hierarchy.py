@@ -27,7 +27,8 @@ def employee_reporting_depth(employees: DataFrame, max_rounds: int = 10_000) ->
     was found in round k-1.  Employees never reached sit on a chain that
     breaks (a reports_to matching no employee) or loops; they get NULL.
     """
-    edges = employees.select("employee_id", "reports_to").dropDuplicates(["employee_id"])
+    # Written once, so no round repeats the scan and the de-duplication shuffle.
+    edges = employees.select("employee_id", "reports_to").dropDuplicates(["employee_id"]).checkpoint(eager=True)
     frontier = edges.where(F.col("reports_to").isNull()).select(
         "employee_id", F.lit(0).alias("depth"), F.col("employee_id").alias("top_id")
     )
@@ -67,8 +68,11 @@ def reporting_pairs(employees: DataFrame, max_rounds: int = 10_000) -> DataFrame
         .dropDuplicates(["member"])
     )
     known_ids = employees.select(F.col("employee_id").alias("manager")).distinct()
-    edges = edges.join(known_ids, "manager", "left_semi").where(F.col("member") != F.col("manager"))
-    pairs = _cut(edges, 1)
+    # Written once, so no round repeats the scan, de-duplication and id check.
+    edges = edges.join(known_ids, "manager", "left_semi").where(F.col("member") != F.col("manager")).checkpoint(
+        eager=True
+    )
+    pairs = edges
     newest = pairs
     rounds = 1
     while rounds < max_rounds:
