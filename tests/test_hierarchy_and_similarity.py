@@ -99,3 +99,26 @@ def test_similar_pairs_find_every_close_pair(spark):
             assert (a, b) in got
         if (a, b) in got:
             assert abs(got[(a, b)] - s) < 1e-12 and s >= 0.8
+
+
+def test_similar_pairs_with_many_copies(spark):
+    rng = random.Random(11)
+    vocab = [f"v{i}" for i in range(40)]
+    template = [rng.choice(vocab) for _ in range(80)]
+    edited = list(template)
+    edited[40] = "changed"
+    files = [(i, 1, f"s{i % 9}", " ".join(template)) for i in range(30)]  # 30 copies, owners repeat
+    files += [(100 + i, 1, f"t{i}", " ".join(edited)) for i in range(5)]
+    files += [(200, 2, "s1", " ".join(template)), (201, 2, "s2", " ".join(template))]  # another group
+    files += [(300, 1, "u", " ".join(rng.choice(vocab) for _ in range(80)))]
+    df = spark.createDataFrame(files, "id bigint, grp int, owner string, text string")
+    got = {(r.id_a, r.id_b, r.grp): r.similarity for r in similarity.similar_pairs(df, threshold=0.8).collect()}
+    sets = {i: (g, o, _shingle_set(t)) for i, g, o, t in files}
+    want = {}
+    for a, b in itertools.combinations(sorted(sets), 2):
+        (ga, oa, sa), (gb, ob, sb) = sets[a], sets[b]
+        if ga == gb and oa != ob and _jaccard(sa, sb) >= 0.8:
+            want[(a, b, ga)] = _jaccard(sa, sb)
+    assert set(got) == set(want)
+    assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
+    assert got[(200, 201, 2)] == 1.0
