@@ -19,7 +19,7 @@ from sqlmarker.operators import hierarchy, quality, relational, reporting, simil
 from sqlmarker.plans import grading, grading_reports, keys
 from sqlmarker.plans import submissions as subs
 from sqlmarker.plans.execution import ResultStore, run_statements, statement_results
-from sqlmarker.session import apply_defaults, fresh_work_path, work_path
+from sqlmarker.session import apply_defaults, checkpoint_root, fresh_work_path, work_path
 from sqlmarker.sources.tables import read_table, register_order_views
 from sqlmarker.streaming import submissions as streams
 
@@ -197,10 +197,12 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def employee_reporting_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)  # the walk cuts lineage with reliable checkpoints
     return hierarchy.employee_reporting_depth(_t(spark, data_dir, "employees"))
 
 
 def employee_team_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_root(spark)  # the walk cuts lineage with reliable checkpoints
     return hierarchy.employee_team_sizes(_t(spark, data_dir, "employees"), _t(spark, data_dir, "order_headers"))
 
 

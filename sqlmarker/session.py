@@ -42,13 +42,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names durable shared storage and is always read
-    from the session.  Only when it is unset (a local test session) a fresh
-    folder is made and recorded in the session so every later call agrees.
+    from the session, and a cluster session without it is an error.  Only in a
+    local session with the setting unset is a fresh folder made and recorded
+    in the session, so every later call agrees.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is unset: on a cluster it must name shared, durable storage "
+                "that every executor can reach"
+            )
         root = tempfile.mkdtemp(prefix="sqlmarker-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
