@@ -8,9 +8,10 @@ and the first to arrive is kept.  Two texts agree in a register with a probabili
 equal to their similarity.
 
 Texts that agree in a whole band of registers are candidates.  A band may hold
-thousands of copies, so its texts are first compared with one of them only, and
-groups are joined over what matches.  Texts of one band that still lie in different
-groups are compared with each other, if their signatures are close enough.
+thousands of copies, so its texts are compared with three of them only, and groups
+are joined over what matches.  The other bands hold other texts and have other ones
+to compare with, so two similar texts that miss each other in one band meet, or are
+joined through a third text, in another.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
-# With 120 registers, a pair at 0.8 agrees in fewer than 82 about once in 500 cases.
-LEAST_AGREEING = 82
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 WORD_FACTORS = np.array([3, 5, 7, 11, 13], np.uint64) * GOLDEN | np.uint64(1)
@@ -120,17 +119,17 @@ def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.n
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """Per document with words: doc_id, band keys, one byte per register, the text compressed."""
+    """Per document with words: doc_id, the keys of its bands, and the text compressed."""
 
-    @F.pandas_udf("bands array<long>, registers array<byte>, packed binary")
+    @F.pandas_udf("bands array<long>, packed binary")
     def sketched(texts: pd.Series) -> pd.DataFrame:
         rows, packer = [], zstandard.ZstdCompressor(level=3)
         for text in texts:
             owner = signature(*shingles(text))
             bands = owner.reshape(BANDS, ROWS) * WORD_FACTORS[:ROWS] + np.arange(BANDS, dtype=np.uint64)[:, None]
             bands = mixed(np.bitwise_xor.reduce(mixed(bands), axis=1) + np.arange(BANDS, dtype=np.uint64))
-            rows.append((bands.view(np.int64), (mixed(owner) & np.uint64(255)).astype(np.uint8).view(np.int8), packer.compress(text.encode())))
-        return pd.DataFrame(rows, columns=["bands", "registers", "packed"])
+            rows.append((bands.view(np.int64), packer.compress(text.encode())))
+        return pd.DataFrame(rows, columns=["bands", "packed"])
 
     with_words = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\S"))
     return with_words.select("doc_id", sketched("text").alias("s")).select("doc_id", "s.*")
@@ -146,7 +145,7 @@ def matching(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         return pd.Series([similarity(read[one], read[other]) >= SIMILARITY for one, other in zip(ones, others, strict=True)])
 
     of = lambda side: texts.select(F.col("doc_id").alias(side), F.col("packed").alias(f"text_{side}"))
-    return pairs.join(of("a"), "a").join(of("b"), "b").where(similar("text_a", "text_b")).select("a", "b").distinct()
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(similar("text_a", "text_b")).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -188,26 +187,13 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     """
     sketches = written(sketch(docs), "sketches")
     banded = sketches.select("doc_id", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    banded = written(banded.join(shared, "band").select("band", "doc_id", "first", "last"), "bands")
-    texts = written(sketches.join(banded.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "registers", "packed"), "texts")
-    to_one = lambda one: banded.where(F.col("doc_id") != F.col(one)).select(F.col("doc_id").alias("a"), F.col(one).alias("b"))
-    links = written(matching(to_one("first").unionByName(to_one("last")).distinct(), texts), "matches")
-    groups = written(components(links), "groups")
-
-    placed = banded.join(groups, "doc_id", "left").select("band", "doc_id", F.coalesce("group", "doc_id").alias("group"))
-    split = placed.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    open_bands = placed.join(split.select("band"), "band", "left_semi").join(texts.select("doc_id", "registers"), "doc_id")
-    open_bands = written(open_bands, "open_bands")
-    side = lambda name: open_bands.select(
-        "band", F.col("doc_id").alias(name), F.col("group").alias(f"group_{name}"), F.col("registers").alias(f"registers_{name}")
-    )
-    agreeing = F.size(F.filter(F.zip_with("registers_a", "registers_b", lambda x, y: x == y), lambda same: same))
-    one, other = side("a"), side("b")
-    close = (one["band"] == other["band"]) & (F.col("a") > F.col("b")) & (F.col("group_a") != F.col("group_b")) & (agreeing >= LEAST_AGREEING)
-    pairs = one.join(other, close).select("a", "b").distinct()
-    links = matching(pairs, texts).unionByName(groups.select(F.col("doc_id").alias("a"), F.col("group").alias("b")).where("a > b"))
-    groups = written(components(links), "groups")
+    one_of = {"first": F.min("doc_id"), "last": F.max("doc_id"), "drawn": F.max_by("doc_id", F.xxhash64("doc_id", "band"))}
+    shared = banded.groupBy("band").agg(*[value.alias(name) for name, value in one_of.items()]).where("first < last")
+    pairs = banded.join(shared, "band").select(F.col("doc_id").alias("a"), F.explode(F.array(*one_of)).alias("b"))
+    pairs = written(pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = written(sketches.join(paired, "doc_id", "left_semi").select("doc_id", "packed"), "texts")
+    groups = written(components(matching(pairs, texts)), "groups")
 
     sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("group_size"))
     groups = groups.join(sizes, "group")
