@@ -14,7 +14,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     executor, read the table instead of computing it again.
     """
     path = fresh_work_path(df.sparkSession, "text", name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
