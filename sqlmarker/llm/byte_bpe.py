@@ -12,7 +12,6 @@ from __future__ import annotations
 import base64
 import re
 from functools import lru_cache
-from itertools import chain
 from math import inf
 
 import ahocorasick
@@ -22,7 +21,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sqlmarker.llm.common import Memo, file_bytes
+from sqlmarker.llm.common import Memo, bound_batches, file_bytes
+
+# Words, matches and pairs of tokens whose results are remembered in each Python process.
+MEMO_ENTRIES = 150_000
 
 # Where spaces or line ends stand alone between words, each word can be split by itself.
 NOT_PLAIN = re.compile(r"\s\s|[^\S \n]|^\s|\s$")
@@ -43,7 +45,7 @@ class ByteBpe:
         self.plain_words = pattern == SPLIT_PATTERN
         self.merges: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
-        self.neighbours = Memo(self.compatible)
+        self.neighbours = Memo(self.compatible, MEMO_ENTRIES)
         self.shorter: dict[int, int] = {}
         self.backwards = ahocorasick.Automaton()
         for text, rank in self.ids.items():  # by rank: parts come before what they form
@@ -54,8 +56,8 @@ class ByteBpe:
             ends = (self.ids.get(text[:end]) for end in range(len(text) - 1, 0, -1))
             self.shorter[rank] = next((i for i in ends if i is not None and self.reachable(i)), -1)
         self.neighbours.clear()
-        self.by_piece = Memo(self.encode_piece, most=300_000)
-        self.by_word = Memo(self.encode_word, most=300_000)
+        self.by_piece = Memo(lambda piece: np.array(self.encode_piece(piece), np.int32).tobytes(), MEMO_ENTRIES)
+        self.by_word = Memo(self.encode_word, MEMO_ENTRIES)
 
     def reachable(self, rank: int) -> bool:
         return rank in self.parts or len(self.token_bytes[rank]) == 1
@@ -124,18 +126,18 @@ class ByteBpe:
             token = longest[at] if at < size else -1
         return tuple(found)
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
+    def encode_word(self, word: str) -> bytes:
         """Ids of a word with the space before it, or with the line end that it begins with."""
-        pieces = self.split.findall(word if word[0] == "\n" else " " + word)
-        return tuple(chain.from_iterable(map(self.by_piece.__getitem__, pieces)))
+        return self.encode_pieces(word if word[0] == "\n" else " " + word)
+
+    def encode_pieces(self, text: str) -> bytes:
+        return b"".join(map(self.by_piece.__getitem__, self.split.findall(text)))
 
     def encode(self, text: str) -> np.ndarray:
         if not text or not self.plain_words or NOT_PLAIN.search(text):
-            pieces = map(self.by_piece.__getitem__, self.split.findall(text))
-            return np.fromiter(chain.from_iterable(pieces), np.int32)
+            return np.frombuffer(self.encode_pieces(text), np.int32)
         first, *words = text.replace("\n", " \n").split(" ")
-        pieces = chain(map(self.by_piece.__getitem__, self.split.findall(first)), map(self.by_word.__getitem__, words))
-        return np.fromiter(chain.from_iterable(pieces), np.int32)
+        return np.frombuffer(self.encode_pieces(first) + b"".join(map(self.by_word.__getitem__, words)), np.int32)
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, ids.tolist()))
@@ -152,12 +154,15 @@ def with_token_ids(docs: DataFrame, ranks_path: str) -> DataFrame:
     A null or empty text has an empty array.  Repeated rows are returned as they come;
     a column of that name is replaced.
     """
+    bound_batches(docs.sparkSession)
     ranks = docs.sparkSession.sparkContext.broadcast(file_bytes(ranks_path))
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
         return texts.map(coder(ranks.value).encode)
 
+    # Spark must not encode anew for each column that is made from the ids.
+    encode = encode.asNondeterministic()
     return docs.withColumn("token_ids", encode(F.coalesce("text", F.lit(""))))
 
 

@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sqlmarker.session import fresh_work_path
 
+# Texts differ in length by a factor of thousands, so rows alone do not bound a batch.
+BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, where the session does not say otherwise."""
+    for key, value in BATCH_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table in the shared work folder and read it back.

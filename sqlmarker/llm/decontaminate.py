@@ -18,8 +18,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sqlmarker.llm.common import bound_batches
+
 WINDOW_WORDS = 13
-ITEMS_PER_PASS = 20_000
+BYTES_PER_PASS = 16 << 20
 
 # Words are runs of letters, digits and all characters beyond ASCII; A-Z count as a-z.
 WORD_BYTES = bytes(
@@ -131,11 +133,13 @@ def search(docs: DataFrame, finder: WindowFinder):
 def with_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """Add the column ``_passages``: n_words, spans and item_ids of the text.
 
-    The benchmark is searched in passes of about ITEMS_PER_PASS items, which bounds
+    The benchmark is searched in passes of about BYTES_PER_PASS of text, which bounds
     what each task holds; a larger benchmark takes more passes over the documents.
     """
+    bound_batches(docs.sparkSession)
     benchmark = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
-    passes = max(1, -(-benchmark.count() // ITEMS_PER_PASS))
+    size_of_all = benchmark.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    passes = max(1, -(-size_of_all // BYTES_PER_PASS))
     share = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
     columns = docs.columns
     for one in range(passes):

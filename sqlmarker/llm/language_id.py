@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sqlmarker.llm.common import written
+from sqlmarker.llm.common import bound_batches, written
 
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 400
@@ -104,6 +104,7 @@ def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> L
     About ``per_language`` documents of each language are used, chosen by a hash of
     their id; more would not change the classifiers much.
     """
+    bound_batches(docs.sparkSession)
     known = docs.where(~held_out() & F.col("lang").isNotNull() & (F.trim(F.coalesce("text", F.lit(""))) != ""))
     counts = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
     drawn = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1_000_000)) / 1_000_000
@@ -123,6 +124,7 @@ def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> L
 
 def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the column ``_language``: lang_pred and score of the text."""
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")

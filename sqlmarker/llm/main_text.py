@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sqlmarker.llm.common import written
+from sqlmarker.llm.common import bound_batches, written
 
 # A node needs this many pages to be judged by its entropy.
 LEAST_PAGES = 5
@@ -191,6 +191,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extracted(htmls: pd.Series, cuts: pd.Series) -> pd.Series:
         return pd.Series(map(main_text, htmls, cuts), dtype=object)
 
+    bound_batches(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
     pages = pages.select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
     # One short list for each host that has such nodes.

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sqlmarker.llm.common import Memo, written
+from sqlmarker.llm.common import Memo, bound_batches, written
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -185,6 +185,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     of its texts does.  Rows with a null doc_id are never grouped and always kept.
     Other columns of ``docs`` are ignored.
     """
+    bound_batches(docs.sparkSession)
     sketches = written(sketch(docs), "sketches")
     banded = sketches.select("doc_id", F.explode("bands").alias("band"))
     one_of = {"first": F.min("doc_id"), "last": F.max("doc_id"), "drawn": F.max_by("doc_id", F.xxhash64("doc_id", "band"))}

@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sqlmarker.llm.common import written
+from sqlmarker.llm.common import bound_batches, written
 
 SAMPLE_ROWS = 20_000
 MARKS = re.compile(r"[^\w\s.,;:'\"()?-]")
@@ -71,8 +71,8 @@ def site_means(scores: DataFrame) -> DataFrame:
 
     squares = F.coalesce(F.var_samp("own") * (F.count(F.lit(1)) - 1), F.lit(0.0))
     sums = (F.count(F.lit(1)).alias("n"), F.avg("own").alias("mean"), squares.alias("squares"))
-    whole = scores.agg(F.avg("own").alias("prior"))
-    hosts = written(scores.groupBy("host").agg(*sums).crossJoin(F.broadcast(whole)), "hosts")
+    whole = scores.agg(F.avg("own")).first()[0]
+    hosts = written(scores.groupBy("host").agg(*sums).withColumn("prior", F.lit(whole).cast("double")), "hosts")
     hosts = hosts.select("host", "prior", drawn(hosts, "prior").alias("of_host"))
     paths = written(scores.groupBy("host", "path").agg(*sums).join(hosts, "host"), "paths")
     return paths.select("host", "path", "prior", drawn(paths, "of_host").alias("expected"))
@@ -90,6 +90,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column
     classifier says one half.  Repeated rows are returned as they come, and other
     columns are ignored.
     """
+    bound_batches(docs.sparkSession)
     features = F.pandas_udf(lambda texts: pd.Series([signs(text) for text in texts], dtype=object), "array<double>")
     named = lambda column: F.coalesce(column.cast("string"), F.lit(""))
     docs = docs.select("doc_id", named(host).alias("host"), named(path).alias("path"), features(F.coalesce("text", F.lit(""))).alias("signs"))

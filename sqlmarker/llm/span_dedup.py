@@ -7,6 +7,8 @@ one ends; so each repeated passage of that size is covered to its last sentence.
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import numpy as np
 import pandas as pd
 import regex
@@ -14,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sqlmarker.llm.common import written
+from sqlmarker.llm.common import bound_batches, written
 
 MIN_SENTENCES = 2
 MIN_WORDS = 25
@@ -22,7 +24,22 @@ MIN_WORDS = 25
 SENTENCE = regex.compile(r"[^.!?\n]*(?:[.!?]+(?:\s+|$|(?=\S))|\n\s*|$)")
 
 
-LONG = regex.compile(rf"(?:\s*\S+){{1,{MIN_WORDS}}}\s*")
+WORD = regex.compile(r"\s*\S+\s*")
+
+
+def phrases(sentence: str) -> list[tuple[str, int]]:
+    """Parts of a long sentence with their numbers of words.
+
+    The words themselves tell where a part ends, about one in eight, so a passage is cut
+    at the same places whatever stands before it.
+    """
+    found, part = [], []
+    for word in WORD.findall(sentence):
+        part.append(word)
+        if crc32(word.strip().encode()) % 8 == 0 or len(part) == MIN_WORDS:
+            found.append(("".join(part), len(part)))
+            part = []
+    return [*found, ("".join(part), len(part))] if part else found
 
 
 def sentences(text: str) -> list[tuple[str, int]]:
@@ -34,7 +51,7 @@ def sentences(text: str) -> list[tuple[str, int]]:
     for part in SENTENCE.findall(text):
         count = len(part.split())
         if count > MIN_WORDS:
-            found += [(piece, len(piece.split())) for piece in LONG.findall(part)]
+            found += phrases(part)
         elif part:
             found.append((part, count))
     return found
@@ -95,6 +112,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(without_runs, texts, spans), columns=["text", "n_sentences", "n_removed"])
 
+    bound_batches(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     docs = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("version"))
     found = docs.select("doc_id", "version", hashed("text").alias("r"))

@@ -16,7 +16,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sqlmarker.llm.common import Memo, file_bytes
+from sqlmarker.llm.common import Memo, bound_batches, file_bytes
 
 SPACE = "▁"  # how the vocabulary writes a space
 PROBE = "  A probe: éﬁ① 日本\n\t12,5  <s> "
@@ -98,6 +98,7 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
     text counts as empty: no bytes, no tokens.  Repeated rows and null ids are
     returned as they come; other columns of ``docs`` are ignored.
     """
+    bound_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(file_bytes(model_path))
 
     @F.pandas_udf("long")

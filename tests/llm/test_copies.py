@@ -93,6 +93,14 @@ def test_repeated_passages_stay_only_in_the_first_document(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
+def test_a_passage_without_full_stops_is_found_behind_other_words(spark):
+    passage = " ".join(words(20, 120))
+    texts = {1: f"{' '.join(words(21, 33))} {passage} {' '.join(words(22, 7))}", 2: f"{' '.join(words(23, 50))} {passage}"}
+    found = {row.doc_id: row.text for row in remove_repeats(documents(spark, texts.items())).collect()}
+    assert found[1] == texts[1] and found[2].startswith(" ".join(words(23, 50)))
+    assert len(found[2].split()) < 50 + 50
+
+
 def test_sentences_make_up_the_text():
     for text in ["", "a", "A b. C d!? e\n\n f. ", "..", "\n", "x " * 100 + ". y"]:
         assert "".join(part for part, _ in sentences(text)) == text
