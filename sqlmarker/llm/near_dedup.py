@@ -7,6 +7,9 @@ hash; in each, the shingles arrive as Poisson processes with their weights as ra
 and the first to arrive is kept.  Two texts agree in a register with a probability
 equal to their similarity.
 
+Texts with the same shingles and weights need no comparison: they are linked to one
+of them, and only that one takes part in the search.
+
 Texts that agree in a whole band of registers are candidates.  A band may hold
 thousands of copies, so its texts are compared with three of them only, and groups
 are joined over what matches.  The other bands hold other texts and have other ones
@@ -18,6 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -119,17 +123,19 @@ def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.n
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """Per document with words: doc_id, the keys of its bands, and the text compressed."""
+    """Per document with words: doc_id, a digest of its shingles, the keys of its bands, and the text compressed."""
 
-    @F.pandas_udf("bands array<long>, packed binary")
+    @F.pandas_udf("shingles binary, bands array<long>, packed binary")
     def sketched(texts: pd.Series) -> pd.DataFrame:
         rows, packer = [], zstandard.ZstdCompressor(level=3)
         for text in texts:
-            owner = signature(*shingles(text))
+            hashes, weights = shingles(text)
+            digest = xxhash.xxh3_128_digest(hashes.tobytes() + weights.tobytes())
+            owner = signature(hashes, weights)
             bands = owner.reshape(BANDS, ROWS) * WORD_FACTORS[:ROWS] + np.arange(BANDS, dtype=np.uint64)[:, None]
             bands = mixed(np.bitwise_xor.reduce(mixed(bands), axis=1) + np.arange(BANDS, dtype=np.uint64))
-            rows.append((bands.view(np.int64), packer.compress(text.encode())))
-        return pd.DataFrame(rows, columns=["bands", "packed"])
+            rows.append((digest, bands.view(np.int64), packer.compress(text.encode())))
+        return pd.DataFrame(rows, columns=["shingles", "bands", "packed"])
 
     with_words = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\S"))
     return with_words.select("doc_id", sketched("text").alias("s")).select("doc_id", "s.*")
@@ -187,14 +193,18 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     """
     bound_batches(docs.sparkSession)
     sketches = written(sketch(docs), "sketches")
-    banded = sketches.select("doc_id", F.explode("bands").alias("band"))
+    classes = sketches.groupBy("shingles").agg(F.min("doc_id").alias("least"), F.first("bands").alias("bands"))
+    classes = written(classes, "classes")
+    same = sketches.select("doc_id", "shingles").join(classes.select("shingles", "least"), "shingles")
+    same = same.where("doc_id > least").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
+    banded = classes.select(F.col("least").alias("doc_id"), F.explode("bands").alias("band"))
     one_of = {"first": F.min("doc_id"), "last": F.max("doc_id"), "drawn": F.max_by("doc_id", F.xxhash64("doc_id", "band"))}
     shared = banded.groupBy("band").agg(*[value.alias(name) for name, value in one_of.items()]).where("first < last")
     pairs = banded.join(shared, "band").select(F.col("doc_id").alias("a"), F.explode(F.array(*one_of)).alias("b"))
     pairs = written(pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = written(sketches.join(paired, "doc_id", "left_semi").select("doc_id", "packed"), "texts")
-    groups = written(components(matching(pairs, texts)), "groups")
+    groups = written(components(matching(pairs, texts).unionByName(same)), "groups")
 
     sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("group_size"))
     groups = groups.join(sizes, "group")
