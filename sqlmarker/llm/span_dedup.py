@@ -1,8 +1,9 @@
 """Passages that repeat across documents, removed from all but the first.
 
 Runs of consecutive sentences are hashed and grouped over all documents.  At every
-sentence the shortest run of at least two sentences and MIN_WORDS words begins, and
-one ends; so each repeated passage of that size is covered to its last sentence.
+sentence the shortest run of at least MIN_SENTENCES sentences and MIN_WORDS words
+begins.  Long sentences count as several, so each repeated passage of over 50 words
+holds such runs; they cover it up to its last few words.
 """
 
 from __future__ import annotations
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 
 from sqlmarker.llm.common import bound_batches, written
 
-MIN_SENTENCES = 2
-MIN_WORDS = 25
+MIN_SENTENCES = 3
+MIN_WORDS = 15
+LONG_SENTENCE = 25
 # A sentence goes up to its end mark and the white space behind it, or up to a line end.
 SENTENCE = regex.compile(r"[^.!?\n]*(?:[.!?]+(?:\s+|$|(?=\S))|\n\s*|$)")
 
@@ -36,7 +38,7 @@ def phrases(sentence: str) -> list[tuple[str, int]]:
     found, part = [], []
     for word in WORD.findall(sentence):
         part.append(word)
-        if crc32(word.strip().encode()) % 8 == 0 or len(part) == MIN_WORDS:
+        if crc32(word.strip().encode()) % 8 == 0 or len(part) == LONG_SENTENCE:
             found.append(("".join(part), len(part)))
             part = []
     return [*found, ("".join(part), len(part))] if part else found
@@ -45,12 +47,12 @@ def phrases(sentence: str) -> list[tuple[str, int]]:
 def sentences(text: str) -> list[tuple[str, int]]:
     """The sentences of a text with their numbers of words; joined, they are the text.
 
-    A sentence of more than MIN_WORDS words counts as several.
+    A sentence of more than LONG_SENTENCE words counts as several.
     """
     found = []
     for part in SENTENCE.findall(text):
         count = len(part.split())
-        if count > MIN_WORDS:
+        if count > LONG_SENTENCE:
             found += phrases(part)
         elif part:
             found.append((part, count))
@@ -58,14 +60,12 @@ def sentences(text: str) -> list[tuple[str, int]]:
 
 
 def runs(counts: list[int]) -> list[tuple[int, int]]:
-    """(start, end) of the shortest runs that begin or end at each sentence, by its number of words."""
+    """(start, end) of the shortest run that begins at each sentence, by the sentences' numbers of words."""
     words = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-    starts, ends = np.arange(len(counts)), np.arange(1, len(counts) + 1)
-    forward = np.maximum(np.searchsorted(words, words[:-1] + MIN_WORDS), starts + MIN_SENTENCES)
-    backward = np.minimum(np.searchsorted(words, words[1:] - MIN_WORDS, side="right") - 1, ends - MIN_SENTENCES)
-    begin, finish = forward < len(words), backward >= 0
-    found = set(zip(starts[begin].tolist(), forward[begin].tolist(), strict=True))
-    return sorted(found | set(zip(backward[finish].tolist(), ends[finish].tolist(), strict=True)))
+    starts = np.arange(len(counts))
+    ends = np.maximum(np.searchsorted(words, words[:-1] + MIN_WORDS), starts + MIN_SENTENCES)
+    fits = ends < len(words)
+    return list(zip(starts[fits].tolist(), ends[fits].tolist(), strict=True))
 
 
 def hashed_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
