@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from sqlmarker.llm.common import Memo, bound_batches, file_bytes
 
 # Words, matches and pairs of tokens whose results are remembered in each Python process.
-MEMO_ENTRIES = 150_000
+MEMO_ENTRIES = 400_000
 
 # Where spaces or line ends stand alone between words, each word can be split by itself.
 NOT_PLAIN = re.compile(r"\s\s|[^\S \n]|^\s|\s$")
