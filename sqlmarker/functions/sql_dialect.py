@@ -13,7 +13,8 @@ The text is also made safe to hand to `spark.sql`: a trailing semicolon is
 removed and the statement is wrapped in parentheses, so only a query parses;
 `DROP`, `USE`, `INSERT` and other commands fail instead of running.  Functions
 that reach outside SQL (`reflect`, `java_method`, script transforms) are
-refused outright.  This is a guard for a grader, not a sandbox: run real
+refused outright, however their names are quoted, and so is the IDENTIFIER
+clause, which could build such a name from text.  This is a guard for a grader, not a sandbox: run real
 submissions with read-only data and a low-privilege account.
 """
 
@@ -43,7 +44,7 @@ _COLLATE_AFTER = re.compile(r"(?i)^\s*COLLATE\b")
 _INTERVAL_UNIT_AFTER = re.compile(
     r"(?i)^\s*(YEAR|MONTH|WEEK|DAY|HOUR|MINUTE|SECOND|MILLISECOND|MICROSECOND)S?\b"
 )
-_FORBIDDEN = re.compile(r"(?i)(?<![A-Za-z0-9_])(reflect|try_reflect|java_method)\s*\(")
+_FORBIDDEN = re.compile(r"(?i)(?<![A-Za-z0-9_])(reflect|try_reflect|java_method|identifier)\s*\(")
 _TRANSFORM = re.compile(r"(?i)(?<![A-Za-z0-9_])TRANSFORM\s*\(")
 _USING_SCRIPT = re.compile(r"(?i)(?<![A-Za-z0-9_])USING\s*['\"]")
 
@@ -82,8 +83,8 @@ def case_insensitive_literals(sql: str) -> str:
 
 
 def check_safe(sql: str) -> None:
-    """Refuse JVM reflection and script transforms, looking only at code outside quotes."""
-    code = _TOKEN.sub(" ", sql)
+    """Refuse JVM reflection and script transforms; quoted names count as code, quoted text does not."""
+    code = _TOKEN.sub(lambda m: m.group()[1:-1] if m.lastgroup == "ident" else " ", sql)
     if _FORBIDDEN.search(code) or (_TRANSFORM.search(code) and _USING_SCRIPT.search(sql)):
         raise UnsafeStatement("statement calls a JVM method or an external script")
 

@@ -20,7 +20,7 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
     return df.persist()
 
 
-def employee_reporting_depth(employees: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def employee_reporting_depth(employees: DataFrame) -> DataFrame:
     """Depth below the head (0 when reports_to is NULL) and the head reached.
 
     Breadth-first from the heads: round k finds the employees whose manager
@@ -34,7 +34,7 @@ def employee_reporting_depth(employees: DataFrame, max_rounds: int = 10_000) ->
     )
     found = frontier
     level = 0
-    while level < max_rounds:
+    while True:
         level += 1
         nxt = (
             edges.where(F.col("reports_to").isNotNull())
@@ -55,7 +55,7 @@ def employee_reporting_depth(employees: DataFrame, max_rounds: int = 10_000) ->
     )
 
 
-def reporting_pairs(employees: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def reporting_pairs(employees: DataFrame) -> DataFrame:
     """All (member, manager) pairs where manager is on member's chain, member excluded.
 
     Transitive closure by repeated extension: each round follows one more
@@ -75,7 +75,7 @@ def reporting_pairs(employees: DataFrame, max_rounds: int = 10_000) -> DataFrame
     pairs = edges
     newest = pairs
     rounds = 1
-    while rounds < max_rounds:
+    while True:
         rounds += 1
         step = (
             newest.join(edges.select(F.col("member").alias("manager"), F.col("manager").alias("next")), "manager")

@@ -9,8 +9,9 @@ with `toLocalIterator`, and each is evaluated once.
 Each statement runs in its own job, inside its own `try`, so a statement that
 fails only at execution (a bad cast, a division by zero) cannot fail the
 batch.  Several statements run at once from a small thread pool, which keeps
-the cluster busy while the driver plans the next one; a timer cancels a
-statement's jobs (by job tag) when it runs too long.
+the cluster busy while the driver plans the next one.  There is no time limit
+unless the caller sets one; then a watcher cancels the jobs (by job tag) of a
+statement that runs longer, and the run ends without an outcome for it.
 
 Storage, below one root folder:
 
@@ -34,15 +35,15 @@ on restart and never leaves duplicate rows.
 
 from __future__ import annotations
 
+import re
 import threading
 import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.window import Window
 
 from sqlmarker.functions.cells import stringify_rows
@@ -115,10 +116,26 @@ def _error_class(exc: BaseException) -> str:
     return type(exc).__name__
 
 
+# SQLSTATE classes of faults that lie in a statement or in the values it computes:
+# unsupported, wrong row count, bad data, bad syntax or name, raised by the statement.
+_STATEMENT_FAULTS = {"0A", "21", "22", "42", "P0"}
+
+
+def is_statement_fault(exc: BaseException) -> bool:
+    """Whether the statement is to blame, not a lost executor, a full disk or the like."""
+    if isinstance(exc, AnalysisException):  # includes parse errors
+        return True
+    return bool(_STATEMENT_FAULTS & set(re.findall(r"SQLSTATE: (\w\w)", str(exc))))
+
+
+class StatementTimeout(RuntimeError):
+    """A statement ran longer than the caller allows; nothing is stored for it."""
+
+
 class StatementRunner:
     """Plans statements, runs one per distinct plan and stores their rows."""
 
-    def __init__(self, spark: SparkSession, store: ResultStore, timeout_seconds: float | None = 600.0):
+    def __init__(self, spark: SparkSession, store: ResultStore, timeout_seconds: float | None = None):
         self.spark = spark
         self.store = store
         self.timeout_seconds = timeout_seconds
@@ -139,6 +156,8 @@ class StatementRunner:
         except ValueError as exc:
             return (rid, statement, "error", type(exc).__name__, [], None)
         except Exception as exc:
+            if not is_statement_fault(exc):
+                raise
             return (rid, statement, "error", _error_class(exc), [], None)
 
     def executed_result(self, df: DataFrame) -> str | None:
@@ -163,25 +182,38 @@ class StatementRunner:
         self._executed.setdefault(key, []).append((rid, df))
 
     def execute(self, rid: str, statement: str, df: DataFrame) -> tuple:
-        """Run one planned statement and write its rows under its rid."""
+        """Run one planned statement and write its rows under its rid.
+
+        Only faults of the statement become its outcome.  Any other failure ends the
+        run, and a restart evaluates the statement again.
+        """
         sc = self.spark.sparkContext
         tag = f"sqlmarker-{rid[:16]}-{uuid.uuid4().hex[:8]}"
-        timer = None
+        late, done = threading.Event(), threading.Event()
+
+        def cancel_when_late() -> None:
+            if not done.wait(self.timeout_seconds):
+                late.set()
+                sc.cancelJobsWithTag(tag)
+                while not done.wait(0.5):  # jobs of the statement may start after that
+                    sc.cancelJobsWithTag(tag)
+
         try:
             sc.addJobTag(tag)
             if self.timeout_seconds:
-                timer = threading.Timer(self.timeout_seconds, sc.cancelJobsWithTag, [tag])
-                timer.daemon = True
-                timer.start()
+                threading.Thread(target=cancel_when_late, daemon=True).start()
             labels = list(df.columns)
             out = stringify_rows(df).select(F.monotonically_increasing_id().alias("mid"), "cells")
             out.write.mode("overwrite").parquet(self.store.result_path(rid))
             return (rid, statement, "ok", None, labels, rid)
         except Exception as exc:
+            if late.is_set():
+                raise StatementTimeout(f"ran longer than {self.timeout_seconds} seconds: {statement}") from exc
+            if not is_statement_fault(exc):
+                raise
             return (rid, statement, "error", _error_class(exc), [], None)
         finally:
-            if timer is not None:
-                timer.cancel()
+            done.set()
             try:
                 sc.removeJobTag(tag)
             except Exception:
@@ -243,13 +275,15 @@ def run_statements(
     store: ResultStore,
     concurrency: int = 4,
     batch_size: int = 64,
-    timeout_seconds: float | None = 600.0,
+    timeout_seconds: float | None = None,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Evaluate every distinct `statement` not yet finished in `store`; return all outcomes.
 
     `statements` needs a `statement` column of normalised texts.  `stop_after`
-    stops the run after that many statements, as an interruption would.
+    stops the run after that many statements, as an interruption would.  Statements
+    may take any time unless ``timeout_seconds`` is given; one that takes longer then
+    ends the run with StatementTimeout.
     """
     todo = statements.select("statement").distinct().select(
         statement_id(F.col("statement")).alias("rid"),

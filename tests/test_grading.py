@@ -3,7 +3,7 @@
 import pytest
 
 from sqlmarker import jobs
-from sqlmarker.plans.execution import StatementRunStopped
+from sqlmarker.plans.execution import ResultStore, StatementRunStopped, StatementTimeout, is_statement_fault, run_statements
 
 from tiny_school import EXPECTED, write_school
 
@@ -78,3 +78,20 @@ def test_run_statements_once_per_text(spark, school):
     assert by_text["USE shop"].status == "no_result"
     assert by_text["SELEC order_id FROM order_headers"].status == "error"
     assert by_text["SELECT 1"].columns == ["1"] and by_text["SELECT 1"].row_count == 1
+
+
+def test_a_slow_statement_is_not_stored_as_an_error(spark, scratch):
+    slow = "SELECT sum(a.id * b.id % 7) AS s FROM range(400000) a JOIN range(4000) b ON a.id > b.id"
+    statements = spark.createDataFrame([(slow,)], "statement string")
+    store = ResultStore(spark, scratch)
+    with pytest.raises(StatementTimeout, match="range"):
+        run_statements(spark, statements, store, timeout_seconds=0.05)
+    assert store.outcomes().count() == 0
+    assert [row.status for row in run_statements(spark, statements, store).collect()] == ["ok"]
+
+
+def test_only_faults_of_a_statement_count_as_its_error(spark, scratch):
+    faulty = ["SELECT 1 / 0", "SELECT CAST('x' AS INT)", "SELECT nothing", "SELEC 1", "SELECT id, 10 / (id - 5) FROM range(10)"]
+    found = run_statements(spark, spark.createDataFrame([(text,) for text in faulty], "statement string"), ResultStore(spark, scratch))
+    assert [row.status for row in found.collect()] == ["error"] * len(faulty)
+    assert not is_statement_fault(RuntimeError("Job aborted due to stage failure: executor 3 lost"))

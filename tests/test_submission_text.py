@@ -75,6 +75,12 @@ def test_dialect_literals_and_like():
     assert "`LIKE`" in out
 
 
+@pytest.mark.parametrize("name", ["`reflect`", "builtin.`Java_Method`", "`system`.`builtin`.`try_reflect` ", "reflect/**/", "IDENTIFIER('ref' || 'lect')"])
+def test_prepare_query_refuses_reflection_by_any_name(name):
+    with pytest.raises(UnsafeStatement):
+        prepare_query(f"SELECT {name}('java.util.UUID', 'randomUUID')")
+
+
 def test_prepare_query_refuses_reflection():
     with pytest.raises(UnsafeStatement):
         prepare_query("SELECT reflect('java.lang.System', 'exit', '0')")
