@@ -7,8 +7,8 @@ hash; in each, the shingles arrive as Poisson processes with their weights as ra
 and the first to arrive is kept.  Two texts agree in a register with a probability
 equal to their similarity.
 
-Texts with the same shingles and weights need no comparison: they are linked to one
-of them, and only that one takes part in the search.
+Texts with the same shingles and weights need no comparison: one of them takes part in
+the search, and the others share its group.
 
 Texts that agree in a whole band of registers are candidates.  A band may hold
 thousands of copies, so its texts are compared with three of them only, and groups
@@ -123,22 +123,47 @@ def similarity(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.n
 
 
 def sketch(docs: DataFrame) -> DataFrame:
-    """Per document with words: doc_id, a digest of its shingles, the keys of its bands, and the text compressed."""
+    """Per document with words: doc_id, a digest of its shingles, and the keys of its bands."""
 
-    @F.pandas_udf("shingles binary, bands array<long>, packed binary")
+    @F.pandas_udf("shingles binary, bands array<long>")
     def sketched(texts: pd.Series) -> pd.DataFrame:
-        rows, packer = [], zstandard.ZstdCompressor(level=3)
+        rows = []
         for text in texts:
             hashes, weights = shingles(text)
             digest = xxhash.xxh3_128_digest(hashes.tobytes() + weights.tobytes())
             owner = signature(hashes, weights)
             bands = owner.reshape(BANDS, ROWS) * WORD_FACTORS[:ROWS] + np.arange(BANDS, dtype=np.uint64)[:, None]
             bands = mixed(np.bitwise_xor.reduce(mixed(bands), axis=1) + np.arange(BANDS, dtype=np.uint64))
-            rows.append((digest, bands.view(np.int64), packer.compress(text.encode())))
-        return pd.DataFrame(rows, columns=["shingles", "bands", "packed"])
+            rows.append((digest, bands.view(np.int64)))
+        return pd.DataFrame(rows, columns=["shingles", "bands"])
 
-    with_words = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\S"))
-    return with_words.select("doc_id", sketched("text").alias("s")).select("doc_id", "s.*")
+    return with_words(docs).select("doc_id", sketched("text").alias("s")).select("doc_id", "s.*")
+
+
+def with_words(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\S"))
+
+
+def candidates(classes: DataFrame) -> DataFrame:
+    """Pairs (a, b), b smaller, that share a band, and in how many bands they were paired."""
+    banded = classes.select(F.col("least").alias("doc_id"), F.explode("bands").alias("band"))
+    one_of = {"first": F.min("doc_id"), "last": F.max("doc_id"), "drawn": F.max_by("doc_id", F.xxhash64("doc_id", "band"))}
+    shared = banded.groupBy("band").agg(*[value.alias(name) for name, value in one_of.items()]).where("first < last")
+    pairs = banded.join(shared, "band").select(F.col("doc_id").alias("a"), F.explode(F.array_distinct(F.array(*one_of))).alias("b"))
+    pairs = pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("bands"))
+
+
+def texts_of(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """doc_id and compressed text of the documents in ``pairs``."""
+
+    @F.pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:
+        packer = zstandard.ZstdCompressor(level=3)
+        return texts.map(lambda text: packer.compress(text.encode()))
+
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    return with_words(docs).select("doc_id", packed("text").alias("packed")).join(paired, "doc_id", "left_semi")
 
 
 def matching(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -154,6 +179,23 @@ def matching(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").where(similar("text_a", "text_b")).select("a", "b")
 
 
+def linked(pairs: DataFrame, texts: DataFrame, known: DataFrame) -> DataFrame:
+    """doc_id and group of the documents that matching pairs or ``known`` links connect.
+
+    Each document is first compared with the one that it shares most bands with.  That
+    connects most copies, and a pair inside one group cannot change the groups, so
+    only pairs between different groups are compared after that.
+    """
+    best = pairs.groupBy("a").agg(F.max_by("b", F.struct("bands", -F.col("b"))).alias("b"))
+    links = written(matching(best, texts).unionByName(known), "first_links")
+    groups = components(links)
+    group_of = lambda side: groups.select(F.col("doc_id").alias(side), F.col("group").alias(f"group_{side}"))
+    rest = pairs.join(best, ["a", "b"], "left_anti").join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
+    rest = rest.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
+    more = written(matching(rest, texts), "more_links")
+    return groups if more.isEmpty() else components(links.unionByName(more))
+
+
 def components(links: DataFrame) -> DataFrame:
     """doc_id and group (its smallest doc_id) of every linked document.
 
@@ -161,25 +203,29 @@ def components(links: DataFrame) -> DataFrame:
     its larger neighbours, then on to its smaller ones; long chains become stars in a
     number of rounds that grows with the logarithm of their length.
     """
-    star = lambda edges: edges.groupBy("a").agg(F.min("b").alias("least"))
-    edges, before = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct(), "links"), None
-    while True:
+    least_of = lambda edges: edges.groupBy("a").agg(F.min("b").alias("least"))
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    edges = written(edges, "links")
+    while not are_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = star(both).select("a", F.least("a", "least").alias("least"))
+        least = least_of(both).select("a", F.least("a", "least").alias("least"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a > b").distinct()
         large = written(large, "links")
-        least = star(large)
+        least = least_of(large)
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a > b")
         edges = written(small.unionByName(least.select("a", F.col("least").alias("b"))).distinct(), "links")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     return edges.select(F.col("a").alias("doc_id"), F.col("b").alias("group")).unionByName(
         edges.select(F.col("b").alias("doc_id"), F.col("b").alias("group")).distinct()
     )
 
 
+def are_stars(edges: DataFrame) -> bool:
+    """Whether each document has one link to a smaller one, which has none itself."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("up")), F.struct(F.col("b").alias("id"), F.lit(0).alias("up")))).alias("e"))
+    ends = ends.groupBy("e.id").agg(F.sum("e.up").alias("up"), F.min("e.up").alias("least"))
+    return ends.where("up > 1 or (up = 1 and least = 0)").isEmpty()
+
+
 def find_near_copies(docs: DataFrame) -> DataFrame:
     """Group texts that are near copies of each other, directly or through others.
 
@@ -195,16 +241,15 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     sketches = written(sketch(docs), "sketches")
     classes = sketches.groupBy("shingles").agg(F.min("doc_id").alias("least"), F.first("bands").alias("bands"))
     classes = written(classes, "classes")
-    same = sketches.select("doc_id", "shingles").join(classes.select("shingles", "least"), "shingles")
-    same = same.where("doc_id > least").select(F.col("doc_id").alias("a"), F.col("least").alias("b"))
-    banded = classes.select(F.col("least").alias("doc_id"), F.explode("bands").alias("band"))
-    one_of = {"first": F.min("doc_id"), "last": F.max("doc_id"), "drawn": F.max_by("doc_id", F.xxhash64("doc_id", "band"))}
-    shared = banded.groupBy("band").agg(*[value.alias(name) for name, value in one_of.items()]).where("first < last")
-    pairs = banded.join(shared, "band").select(F.col("doc_id").alias("a"), F.explode(F.array(*one_of)).alias("b"))
-    pairs = written(pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = written(sketches.join(paired, "doc_id", "left_semi").select("doc_id", "packed"), "texts")
-    groups = written(components(matching(pairs, texts).unionByName(same)), "groups")
+    pairs = written(candidates(classes), "pairs")
+    members = sketches.select("doc_id", "shingles").join(classes.select("shingles", "least"), "shingles")
+    members = written(members.select("doc_id", "least"), "members")
+    # An id with several texts links the classes of all of them.
+    several = members.groupBy("doc_id").agg(F.min("least").alias("b"), F.max("least").alias("last")).where("b < last")
+    known = members.join(several, "doc_id").where("least > b").select(F.col("least").alias("a"), "b")
+    groups = linked(pairs, written(texts_of(docs, pairs), "texts"), known).withColumnRenamed("doc_id", "least")
+    groups = members.join(groups, "least", "left").select("doc_id", F.coalesce("group", "least").alias("group"))
+    groups = written(groups.distinct(), "groups")
 
     sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("group_size"))
     groups = groups.join(sizes, "group")
