@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 import regex
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,11 +111,18 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     @F.pandas_udf("text string, n_sentences int, n_removed int")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        unpack = zstandard.ZstdDecompressor().decompress
+        texts = (unpack(text).decode() for text in texts)
         return pd.DataFrame(map(without_runs, texts, spans), columns=["text", "n_sentences", "n_removed"])
 
+    @F.pandas_udf("binary")
+    def packed(texts: pd.Series) -> pd.Series:
+        packer = zstandard.ZstdCompressor(level=3)
+        return texts.map(lambda text: packer.compress(text.encode()))
+
     bound_batches(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    docs = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("version"))
+    docs = docs.select("doc_id", text.alias("text"), F.hash(text).alias("version"))
     found = docs.select("doc_id", "version", hashed("text").alias("r"))
     found = found.select("doc_id", "version", F.explode(F.arrays_zip("r.h1", "r.h2", "r.start", "r.end", "r.again")).alias("r"))
     found = written(found.select("doc_id", "version", "r.*"), "runs")
@@ -123,6 +131,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     repeated = found.join(shared, ["h1", "h2"]).where("doc_id > first").select("doc_id", "version", "start", "end")
     repeated = repeated.unionByName(found.where("again").select("doc_id", "version", "start", "end"))
     spans = repeated.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    # Whole texts are dealt out here; compressed one by one they take less disk than in Spark's own blocks.
+    docs = docs.select("doc_id", "version", packed("text").alias("packed"))
     same = docs["doc_id"].eqNullSafe(spans["doc_id"]) & (docs["version"] == spans["version"])
-    marked = docs.join(spans, same, "left").select(docs["doc_id"], cut("text", "spans").alias("c"))
+    marked = docs.join(spans, same, "left").select(docs["doc_id"], cut("packed", "spans").alias("c"))
     return marked.select("doc_id", "c.*")
