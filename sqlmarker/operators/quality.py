@@ -6,6 +6,7 @@ collects rows; the report holds one row per check.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -223,8 +224,10 @@ def merge_order_headers(spark: SparkSession, updates: DataFrame, target_path: st
 def _pointers(spark: SparkSession, target_path: str) -> list[tuple[int, str]]:
     try:
         df = spark.read.parquet(f"{target_path.rstrip('/')}/ptr_*")
-    except Exception:
-        return []
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []  # nothing was merged yet
     return sorted((r["version"], r["path"]) for r in df.collect())
 
 

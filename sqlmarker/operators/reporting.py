@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sqlmarker.functions.money import line_net
+from sqlmarker.functions.times import micros_between
 
 
 
@@ -80,12 +81,10 @@ def shipper_performance(order_headers: DataFrame, shippers: DataFrame) -> DataFr
     heads = unique_order_headers(
         order_headers, "ship_via", "order_date", "shipped_date", "required_date"
     ).where(F.col("ship_via").isNotNull() & F.col("shipped_date").isNotNull())
-    seconds = F.unix_micros(F.col("shipped_date").cast("timestamp")) - F.unix_micros(
-        F.col("order_date").cast("timestamp")
-    )
+    micros = micros_between(F.col("order_date"), F.col("shipped_date"))
     stats = heads.groupBy("ship_via").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.avg(seconds / F.lit(86_400_000_000.0)).alias("avg_days"),
+        F.avg(micros / F.lit(86_400_000_000.0)).alias("avg_days"),
         (F.count_if(F.col("shipped_date") > F.col("required_date")) / F.count(F.lit(1))).alias("late_share"),
     )
     names = shippers.select(F.col("shipper_id").alias("ship_via"), "company_name").dropDuplicates(["ship_via"])

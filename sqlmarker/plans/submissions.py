@@ -25,6 +25,7 @@ from sqlmarker.functions.submission_text import (
     statement_text,
     student_from_file_name,
 )
+from sqlmarker.functions.times import micros_between
 
 
 def unique_submissions(submissions: DataFrame) -> DataFrame:
@@ -120,7 +121,7 @@ def answer_counts(submissions: DataFrame, questions: DataFrame, statements: Data
         F.size(cut_answers(flatten_whitespace(F.col("text")))).alias("answers"),
     )
     qc = question_counts(questions)
-    joined = files.join(F.broadcast(qc), "assignment", "left").withColumn(
+    joined = files.join(qc, "assignment", "left").withColumn(
         "questions", F.coalesce("questions", F.lit(0))
     )
     return joined.select(
@@ -141,11 +142,10 @@ def model_questions(questions: DataFrame) -> DataFrame:
 def pair_with_key(statements: DataFrame, questions: DataFrame) -> DataFrame:
     """Each answer with the model question of the same number in its assignment.
 
-    The answer sets are tiny (a few dozen questions), so they are broadcast;
-    pairing is by number, never by file or listing order.
+    Pairing is by number, never by file or listing order.
     """
     keys = model_questions(questions).select("assignment", "question", "ordered", F.lit(True).alias("has_key"))
-    return statements.join(F.broadcast(keys), ["assignment", "question"], "left").select(
+    return statements.join(keys, ["assignment", "question"], "left").select(
         "submission_id",
         "assignment",
         "question",
@@ -160,7 +160,7 @@ def select_answer_set(submissions: DataFrame, questions: DataFrame) -> DataFrame
     return (
         unique_submissions(submissions)
         .select("submission_id", "assignment", "file_name")
-        .join(F.broadcast(keyed), "assignment", "left_anti")
+        .join(keyed, "assignment", "left_anti")
         .select("submission_id", "assignment", "file_name")
     )
 
@@ -169,8 +169,8 @@ def late_submissions(submissions: DataFrame, assignments: DataFrame) -> DataFram
     """Distinct uploads after their assignment's due time, with whole minutes late."""
     due = assignments.select("assignment", "due_at")
     subs = unique_submissions(submissions).select("submission_id", "assignment", "file_name", "submitted_at")
-    late = subs.join(F.broadcast(due), "assignment").where(F.col("submitted_at") > F.col("due_at"))
-    micros = F.unix_micros(F.col("submitted_at").cast("timestamp")) - F.unix_micros(F.col("due_at").cast("timestamp"))
+    late = subs.join(due, "assignment").where(F.col("submitted_at") > F.col("due_at"))
+    micros = micros_between(F.col("due_at"), F.col("submitted_at"))
     return late.select(
         "submission_id",
         "assignment",
@@ -185,7 +185,7 @@ def ingest_submissions(submissions: DataFrame, assignments: DataFrame, questions
     files = gradable_files(submissions)
     due = assignments.select("assignment", "due_at")
     keyed = questions.select("assignment").distinct().select("assignment", F.lit(True).alias("keyed"))
-    joined = files.join(F.broadcast(due), "assignment", "left").join(F.broadcast(keyed), "assignment", "left")
+    joined = files.join(due, "assignment", "left").join(keyed, "assignment", "left")
     late = F.when(F.col("due_at").isNotNull(), F.col("submitted_at") > F.col("due_at"))
     return joined.select(
         "submission_id",
@@ -366,9 +366,7 @@ def question_answer_times(history: DataFrame) -> DataFrame:
         )
     )
     first = history.groupBy("assignment", "student").agg(F.min("submitted_at").alias("first_at"))
-    micros = F.unix_micros(F.col("settled.submitted_at").cast("timestamp")) - F.unix_micros(
-        F.col("first_at").cast("timestamp")
-    )
+    micros = micros_between(F.col("first_at"), F.col("settled.submitted_at"))
     minutes = settled.join(first, ["assignment", "student"]).select(
         "assignment", "question", "reworked", F.floor(micros / F.lit(60_000_000)).cast("bigint").alias("minutes")
     )

@@ -40,6 +40,15 @@ def test_odd_cells_round_trip_through_csv(spark, scratch):
     assert again == got
 
 
+def test_texts_that_look_like_null_stay_texts(spark, scratch):
+    cells = ["\\N", "\\\\N", None, "\\N\n", "N", "a\\N"]
+    spark.createDataFrame([(i, cell) for i, cell in enumerate(cells)], "i int, x string").createOrReplaceTempView("null_texts")
+    questions = spark.createDataFrame([(1, 1, "SELECT x FROM null_texts ORDER BY i", True)], "assignment int, question int, sql string, ordered boolean")
+    keys.sink_answer_key_csv(spark, questions, ResultStore(spark, f"{scratch}/store"), f"{scratch}/csv")
+    back = keys.source_answer_key_csv(spark, f"{scratch}/csv").orderBy("ordinal").collect()
+    assert [row.cells[0] for row in back] == cells
+
+
 def test_positions_follow_result_order(spark, scratch):
     spark.range(0, 5000, numPartitions=7).selectExpr("id", "id % 13 AS m").createOrReplaceTempView("numbers")
     store = ResultStore(spark, f"{scratch}/store")
