@@ -11,10 +11,10 @@ Texts with the same shingles and weights need no comparison: one of them takes p
 the search, and the others share its group.
 
 Texts that agree in a whole band of registers are candidates.  A band may hold
-thousands of copies, so its texts are compared with three of them only, and groups
-are joined over what matches.  The other bands hold other texts and have other ones
-to compare with, so two similar texts that miss each other in one band meet, or are
-joined through a third text, in another.
+thousands of copies, so its texts are first compared with three of them only, and
+groups are joined over what matches.  That connects most copies.  Texts of bands that
+still hold several groups are then searched completely, by a join on their rarest
+shingles that leaves out no pair similar enough.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sqlmarker.llm.common import Memo, bound_batches, written
@@ -32,6 +32,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
 REGISTERS = BANDS * ROWS
+# Sums of shares may be off by this much.
+ROUNDING = 1e-9
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 WORD_FACTORS = np.array([3, 5, 7, 11, 13], np.uint64) * GOLDEN | np.uint64(1)
@@ -179,12 +181,66 @@ def matching(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(of("a"), "a").join(of("b"), "b").where(similar("text_a", "text_b")).select("a", "b")
 
 
-def linked(pairs: DataFrame, texts: DataFrame, known: DataFrame) -> DataFrame:
+def in_split_bands(classes: DataFrame, texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """doc_id and group of the documents that share a band with another group."""
+    banded = classes.select(F.col("least").alias("doc_id"), "bands").join(texts, "doc_id", "left_semi").join(groups, "doc_id", "left")
+    banded = banded.select("doc_id", F.coalesce("group", "doc_id").alias("group"), F.explode("bands").alias("band"))
+    split = banded.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return banded.join(split, "band", "left_semi").select("doc_id", "group").distinct()
+
+
+def may_match(one: str, other: str) -> Column:
+    """Whether two texts can be similar enough if these shares of their weights are not in the other.
+
+    With shares u and v outside the other text, the similarity is at most
+    (1 - u) (1 - v) / (1 - u v).
+    """
+    u, v = F.col(one), F.col(other)
+    return (1 - u) * (1 - v) >= SIMILARITY * (1 - u * v) - ROUNDING
+
+
+def across_groups(texts: DataFrame, grouped: DataFrame) -> DataFrame:
+    """Pairs (a, b), b smaller, of different groups: all that are similar enough, and few others.
+
+    The shingles of every text are put in one order, rare ones first.  What stands in
+    two texts before the first shingle that they share is in one of them only, so they
+    are paired at that shingle unless these parts are too large for a match.
+    """
+
+    @F.pandas_udf("shingle array<long>, share array<double>")
+    def weighed(texts: pd.Series) -> pd.DataFrame:
+        unpack = zstandard.ZstdDecompressor().decompress
+        found = (shingles(unpack(text).decode()) for text in texts)
+        return pd.DataFrame([(hashes.view(np.int64), weights / weights.sum()) for hashes, weights in found], columns=["shingle", "share"])
+
+    found = texts.join(grouped, "doc_id").select("doc_id", "group", F.xxhash64("packed").alias("version"), weighed("packed").alias("s"))
+    found = found.select("doc_id", "group", "version", F.explode(F.arrays_zip("s.shingle", "s.share")).alias("s"))
+    found = written(found.select("doc_id", "group", "version", "s.*"), "shingles")
+    # A shingle of one group only is in no pair, so it stands before all others.
+    common = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("group").alias("low"), F.max("group").alias("high"))
+    common = common.where("low < high").select("shingle", "texts")
+    from_last = Window.partitionBy("doc_id", "version").orderBy(F.desc("texts"), F.desc("shingle"))
+    placed = found.join(common, "shingle").withColumn("before", 1 - F.sum("share").over(from_last))
+    placed = written(placed.where(F.col("before") <= 1 - SIMILARITY + ROUNDING).select("shingle", "group", "doc_id", "before"), "rare_shingles")
+
+    # Whole groups are paired first, so that members of one group never meet.  In a
+    # match, one of the two parts is no larger than if both were equal.
+    least = placed.groupBy("shingle", "group").agg(F.min("before").alias("before"))
+    side = lambda table, name: table.select("shingle", *[F.col(column).alias(f"{column}_{name}") for column in table.columns if column != "shingle"])
+    short = least.where(F.col("before") <= (1 - SIMILARITY) / (1 + SIMILARITY) + ROUNDING)
+    met = side(short, "a").join(side(least, "b"), "shingle").where((F.col("group_a") != F.col("group_b")) & may_match("before_a", "before_b"))
+    met = met.select("shingle", "group_a", "group_b")
+    pairs = met.join(side(placed, "a"), ["shingle", "group_a"]).join(side(placed, "b"), ["shingle", "group_b"]).where(may_match("before_a", "before_b"))
+    return pairs.select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b")).distinct()
+
+
+def linked(classes: DataFrame, pairs: DataFrame, texts: DataFrame, known: DataFrame) -> DataFrame:
     """doc_id and group of the documents that matching pairs or ``known`` links connect.
 
     Each document is first compared with the one that it shares most bands with.  That
     connects most copies, and a pair inside one group cannot change the groups, so
-    only pairs between different groups are compared after that.
+    only pairs between different groups are compared after that: first those in
+    ``pairs``, then all others in bands that still hold several groups.
     """
     best = pairs.groupBy("a").agg(F.max_by("b", F.struct("bands", -F.col("b"))).alias("b"))
     links = written(matching(best, texts).unionByName(known), "first_links")
@@ -193,6 +249,12 @@ def linked(pairs: DataFrame, texts: DataFrame, known: DataFrame) -> DataFrame:
     rest = pairs.join(best, ["a", "b"], "left_anti").join(group_of("a"), "a", "left").join(group_of("b"), "b", "left")
     rest = rest.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
     more = written(matching(rest, texts), "more_links")
+    if not more.isEmpty():
+        links = links.unionByName(more)
+        groups = components(links)
+    grouped = written(in_split_bands(classes, texts, groups), "split_bands")
+    missed = written(across_groups(texts, grouped).join(pairs, ["a", "b"], "left_anti"), "missed_pairs")
+    more = written(matching(missed, texts), "last_links")
     return groups if more.isEmpty() else components(links.unionByName(more))
 
 
@@ -247,7 +309,7 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     # An id with several texts links the classes of all of them.
     several = members.groupBy("doc_id").agg(F.min("least").alias("b"), F.max("least").alias("last")).where("b < last")
     known = members.join(several, "doc_id").where("least > b").select(F.col("least").alias("a"), "b")
-    groups = linked(pairs, written(texts_of(docs, pairs), "texts"), known).withColumnRenamed("doc_id", "least")
+    groups = linked(classes, pairs, written(texts_of(docs, pairs), "texts"), known).withColumnRenamed("doc_id", "least")
     groups = members.join(groups, "least", "left").select("doc_id", F.coalesce("group", "least").alias("group"))
     groups = written(groups.distinct(), "groups")
 

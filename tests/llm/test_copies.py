@@ -70,6 +70,19 @@ def test_near_copies_are_grouped_and_others_left_alone(spark):
     assert find_near_copies(documents(spark, [])).collect() == []
 
 
+def test_near_copies_among_many_texts_on_one_template(spark):
+    """All share a template, at a similarity below 0.8; only texts with the same ending come above it."""
+    template = words(50, 220)
+    text = lambda own, ending: " ".join(template + words(f"ending {ending}", 10) + words(f"own {own}", 27))
+    endings = [i if i < 40 else i - 40 if i < 80 else i for i in range(600)]
+    texts = [text(i, ending) for i, ending in enumerate(endings)]
+    assert similarity(shingles(texts[0]), shingles(texts[40])) >= 0.8 > similarity(shingles(texts[0]), shingles(texts[1])) > 0.7
+    draw = random.Random(5)
+    ids = draw.sample(range(10_000), len(texts))
+    found = {row.doc_id: row.group_id for row in find_near_copies(documents(spark, zip(ids, texts, strict=True))).collect()}
+    assert found == {doc_id: min(other for other, same in zip(ids, endings, strict=True) if same == ending) for doc_id, ending in zip(ids, endings, strict=True)}
+
+
 def test_repeated_passages_stay_only_in_the_first_document(spark):
     sentence = lambda seed, count: " ".join(words(seed, count)).capitalize() + ". "
     passage = "".join(sentence(seed, 12) for seed in range(5))
