@@ -55,10 +55,11 @@ BOILERPLATE = frozenset(
 
 
 class Node:
-    __slots__ = ("tag", "path", "main", "cut")
+    __slots__ = ("tag", "path", "main", "cut", "named", "size")
 
-    def __init__(self, tag: str, path: str, main: bool, cut: bool):
-        self.tag, self.path, self.main, self.cut = tag, path, main, cut
+    def __init__(self, tag: str, path: str, main: bool, cut: bool, named: bool = False):
+        self.tag, self.path, self.main, self.cut, self.named = tag, path, main, cut, named
+        self.size = 0  # characters of text inside
 
 
 class PageReader(HTMLParser):
@@ -68,6 +69,8 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open = [Node("", "", False, False)]
         self.blocks: list[tuple[tuple[str, ...], bool, str]] = []
+        self.named: list[tuple[Node, ...]] = []  # of each block, the nodes around that have a telling name
+        self.marked: dict[Node, tuple[Node, ...]] = {}  # innermost articles, with the nodes around each
         self.line: list[str] = []
 
     def end_block(self) -> None:
@@ -76,6 +79,24 @@ class PageReader(HTMLParser):
         if text:
             paths = tuple(node.path for node in self.open[1:] if node.tag not in INLINE)
             self.blocks.append((paths, self.open[-1].main, text))
+            self.named.append(tuple(node for node in self.open if node.named))
+            for node in self.open:
+                node.size += len(text)
+
+    def kept_blocks(self) -> list[tuple[tuple[str, ...], bool, str]]:
+        """The blocks that lie in no element named as boilerplate.
+
+        A name such as "with-sidebar" may stand on a wrapper of the whole page.  So an
+        element stays if it holds the longest article, or most of a page without one.
+        """
+        article = max(self.marked, key=lambda node: node.size, default=None)
+        around = self.marked.get(article, ())
+        whole = self.open[0].size
+
+        def stays(node: Node) -> bool:
+            return node in around or ((article is None or (article.tag != "article" and node.main)) and 2 * node.size > whole)
+
+        return [block for block, named in zip(self.blocks, self.named, strict=True) if all(map(stays, named))]
 
     def close_to(self, depth: int) -> None:
         if any(node.tag not in INLINE for node in self.open[depth:]):
@@ -104,11 +125,18 @@ class PageReader(HTMLParser):
         around = self.open[-1]
         given = {name: value or "" for name, value in attrs if name in ("class", "id", "role", "hidden", "aria-hidden")}
         names = set(re.split(r"[^a-z]+", " ".join(given.get(name, "") for name in ("class", "id", "role")).lower()))
-        main = around.main or tag in MAIN or given.get("role") in ("main", "article")
+        marks = tag in MAIN or given.get("role") in ("main", "article")
+        main = around.main or marks
         cut = around.cut or tag in SILENT or tag in ASIDE or "hidden" in given or given.get("aria-hidden") == "true"
-        cut = cut or (tag == "header" and not around.main) or (bool(names & BOILERPLATE) and tag not in ("html", "body"))
+        named = bool(names & BOILERPLATE) and tag not in ("html", "body")
+        cut = cut or (tag == "header" and not around.main) or (named and tag in INLINE)
         style = f"{tag}.{given['class']}" if given.get("class") else tag
-        self.open.append(Node(tag, f"{around.path}/{style}", main, cut))
+        node = Node(tag, f"{around.path}/{style}", main, cut, named)
+        if marks and not cut:
+            for outer in self.open:
+                self.marked.pop(outer, None)
+            self.marked[node] = tuple(self.open)
+        self.open.append(node)
 
     def end_paragraph(self) -> None:
         """A new block ends an open paragraph and the inline elements left open in it."""
@@ -137,7 +165,7 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], bool, str]]:
     reader.close()
     reader.close_to(1)
     reader.end_block()
-    return reader.blocks
+    return reader.kept_blocks()
 
 
 def node_contents(html: str) -> dict[str, int]:

@@ -54,3 +54,15 @@ def test_main_text_of_marked_and_unmarked_articles(spark):
     assert (found[20].text, found[21].text, found[22].text, found[None].text) == ("", "", "only text <b>", "x")
     assert all(row.n_chars == len(row.text) for row in found.values())
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def test_a_wrapper_with_a_telling_name_is_not_cut(spark):
+    story = "<h1>Title</h1><p>The story itself.</p>"
+    bodies = [
+        f"<div class='page with-sidebar'><article>{story}</article><div class='sidebar'>Links</div></div>",
+        f"<div id='content-sidebar-wrap'>{story}<div class='sidebar'>Links</div></div>",
+        f"<main><div class='with-sidebar'>{story}</div></main>",
+        f"<article>{story}</article><div class='comments'>{'A long reply. ' * 20}</div>",
+    ]
+    pages = spark.createDataFrame([(i, None, PAGE.format(body=body)) for i, body in enumerate(bodies)], "page_id long, url string, html string")
+    assert {row.text for row in extract_main_text(pages).collect()} == {"Title\n\nThe story itself."}
