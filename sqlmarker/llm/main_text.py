@@ -3,9 +3,9 @@
 The pages of a host are laid over each other: elements that have the same path of
 tags and class names are one node.  A node whose content or inner structure is
 nearly the same on all pages belongs to the site and not to the page; its entropy
-is low.  Such branches are cut from every page, and so are those that their markup
-names as menus, adverts, forms and the like.  An article that the page marks as such
-stays, even if many pages of the site carry a copy of it.
+is low.  Such branches are cut from every page, inside marked articles, too, and so
+are those that their markup names as menus, adverts, forms and the like.  If most of
+what is left stands in marked articles, these are the main text; otherwise all of it is.
 """
 
 from __future__ import annotations
@@ -171,19 +171,19 @@ def page_blocks(html: str) -> list[tuple[tuple[str, ...], bool, str]]:
 def node_contents(html: str) -> dict[str, int]:
     """A hash of the text inside each node of a page, by the node's path."""
     inside: dict[str, list[str]] = {}
-    for paths, main, text in page_blocks(html):
-        for path in () if main else dict.fromkeys(paths):
+    for paths, _, text in page_blocks(html):
+        for path in dict.fromkeys(paths):
             inside.setdefault(path, []).append(text)
     return {path: xxhash.xxh3_64_intdigest("\n".join(texts)) - (1 << 63) for path, texts in inside.items()}
 
 
 def main_text(html: str, unimportant) -> str:
-    """The blocks of a page that lie in no unimportant node; marked articles come alone."""
+    """The blocks of a page that lie in no unimportant node; marked articles come alone if they are most of it."""
     cut = set(unimportant) if unimportant is not None else set()
-    blocks = page_blocks(html)
-    if any(main for _, main, _ in blocks):
-        blocks = [block for block in blocks if block[1]]
-    return "\n\n".join(text for paths, main, text in blocks if main or cut.isdisjoint(paths))
+    blocks = [(main, text) for paths, main, text in page_blocks(html) if cut.isdisjoint(paths)]
+    marked = [text for main, text in blocks if main]
+    texts = [text for _, text in blocks]
+    return "\n\n".join(marked if 2 * sum(map(len, marked)) >= sum(map(len, texts)) else texts)
 
 
 def unimportant_nodes(pages: DataFrame) -> DataFrame:

@@ -66,3 +66,13 @@ def test_a_wrapper_with_a_telling_name_is_not_cut(spark):
     ]
     pages = spark.createDataFrame([(i, None, PAGE.format(body=body)) for i, body in enumerate(bodies)], "page_id long, url string, html string")
     assert {row.text for row in extract_main_text(pages).collect()} == {"Title\n\nThe story itself."}
+
+
+def test_the_site_tree_judges_marked_articles_too(spark):
+    notice = "<main><div class='x'>This site moves in May.</div><p>Text number {i} of the site.</p></main>"
+    card = "<div class='story'><p>A whole story in a plain element, number {i}.</p></div><article>Next: {i}</article>"
+    rows = [(i, f"http://{host}.example/{i}", PAGE.format(body=body.format(i=i))) for host, body in (("a", notice), ("b", card)) for i in range(8)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {(row.url[7], row.page_id): row.text for row in extract_main_text(pages).collect()}
+    assert all(found["a", i] == f"Text number {i} of the site." for i in range(8))
+    assert all(found["b", i].startswith(f"A whole story in a plain element, number {i}.") for i in range(8))
