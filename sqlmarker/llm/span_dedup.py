@@ -2,8 +2,9 @@
 
 Runs of consecutive sentences are hashed and grouped over all documents.  At every
 sentence the shortest run of at least MIN_SENTENCES sentences and MIN_WORDS words
-begins.  Long sentences count as several, so each repeated passage of over 50 words
-holds such runs; they cover it up to its last few words.
+begins, and one ends; so each repeated passage of that size is covered to its last
+sentence.  A run can only repeat if all its sentences do, so single sentences are
+counted first, and runs are made of those that occur more than once.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sqlmarker.llm.common import bound_batches, written
 
-MIN_SENTENCES = 3
+MIN_SENTENCES = 2
 MIN_WORDS = 15
 LONG_SENTENCE = 25
 # A sentence goes up to its end mark and the white space behind it, or up to a line end.
@@ -61,20 +62,36 @@ def sentences(text: str) -> list[tuple[str, int]]:
 
 
 def runs(counts: list[int]) -> list[tuple[int, int]]:
-    """(start, end) of the shortest run that begins at each sentence, by the sentences' numbers of words."""
+    """(start, end) of the shortest runs that begin or end at each sentence, by the sentences' numbers of words."""
     words = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
-    starts = np.arange(len(counts))
-    ends = np.maximum(np.searchsorted(words, words[:-1] + MIN_WORDS), starts + MIN_SENTENCES)
-    fits = ends < len(words)
-    return list(zip(starts[fits].tolist(), ends[fits].tolist(), strict=True))
+    starts, ends = np.arange(len(counts)), np.arange(1, len(counts) + 1)
+    forward = np.maximum(np.searchsorted(words, words[:-1] + MIN_WORDS), starts + MIN_SENTENCES)
+    backward = np.minimum(np.searchsorted(words, words[1:] - MIN_WORDS, side="right") - 1, ends - MIN_SENTENCES)
+    begin, finish = forward < len(words), backward >= 0
+    found = set(zip(starts[begin].tolist(), forward[begin].tolist(), strict=True))
+    return sorted(found | set(zip(backward[finish].tolist(), ends[finish].tolist(), strict=True)))
 
 
-def hashed_runs(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per run: the two halves of its 128-bit hash, start, end, and whether the text had it before."""
+def hashed_sentences(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash and the number of words of each sentence."""
     parts = sentences(text)
-    found = runs([count for _, count in parts])
-    digests = [xxhash.xxh3_128_digest(" ".join(part.split()).encode()) for part, _ in parts]
-    of_run = [xxhash.xxh3_128_digest(b"".join(digests[start:end])) for start, end in found]
+    hashes = np.array([xxhash.xxh3_64_intdigest(" ".join(part.split()).encode()) for part, _ in parts], np.uint64)
+    return hashes.view(np.int64), np.array([count for _, count in parts], np.int8)
+
+
+def hashed_runs(repeated) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Per run: the two halves of its 128-bit hash, start, end, and whether the text had it before.
+
+    ``repeated`` has place, words and hash of the sentences of a text that runs may hold.
+    """
+    parts = sorted((part["place"], part["words"], part["hash"]) for part in repeated)
+    places, counts, hashes = (np.array(column, np.int64) for column in zip(*parts, strict=True))
+    gaps = np.flatnonzero(np.diff(places) != 1) + 1
+    found, of_run = [], []
+    for first, last in zip([0, *gaps.tolist()], [*gaps.tolist(), len(places)], strict=True):
+        for start, end in runs(counts[first:last]):
+            found.append((places[first] + start, places[first] + end))
+            of_run.append(xxhash.xxh3_128_digest(hashes[first + start : first + end].tobytes()))
     seen: set[bytes] = set()
     again = []
     for digest in of_run:
@@ -106,8 +123,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
 
     @F.pandas_udf("h1 array<long>, h2 array<long>, start array<int>, end array<int>, again array<boolean>")
-    def hashed(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(hashed_runs, texts), columns=["h1", "h2", "start", "end", "again"])
+    def hashed(repeated: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(hashed_runs, repeated), columns=["h1", "h2", "start", "end", "again"])
+
+    @F.pandas_udf("hash array<long>, words array<byte>")
+    def parted(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(hashed_sentences, texts), columns=["hash", "words"])
 
     @F.pandas_udf("text string, n_sentences int, n_removed int")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -123,7 +144,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     bound_batches(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
     docs = docs.select("doc_id", text.alias("text"), F.hash(text).alias("version"))
-    found = docs.select("doc_id", "version", hashed("text").alias("r"))
+    parts = docs.select("doc_id", "version", parted("text").alias("s"))
+    parts = parts.select("doc_id", "version", F.posexplode(F.arrays_zip("s.hash", "s.words")).alias("place", "s"))
+    parts = written(parts.select("doc_id", "version", "place", "s.*"), "sentences")
+    several = parts.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    # As a set, since equal rows bring the same sentences.
+    repeated = parts.join(several, "hash", "left_semi").groupBy("doc_id", "version").agg(F.collect_set(F.struct("place", "words", "hash")).alias("repeated"))
+    found = repeated.select("doc_id", "version", hashed("repeated").alias("r"))
     found = found.select("doc_id", "version", F.explode(F.arrays_zip("r.h1", "r.h2", "r.start", "r.end", "r.again")).alias("r"))
     found = written(found.select("doc_id", "version", "r.*"), "runs")
     shared = found.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))

@@ -106,6 +106,18 @@ def test_repeated_passages_stay_only_in_the_first_document(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
 
+def test_a_passage_with_two_whole_sentences_is_found(spark):
+    """It begins and ends inside sentences; a short sentence at the end of another passage goes, too."""
+    sentence = lambda seed, count: " ".join(words(seed, count)) + ". "
+    whole = sentence(31, 20) + sentence(32, 20)
+    shared = " ".join(words(30, 12)) + ". " + whole + " ".join(words(33, 18))
+    ending = sentence(34, 20) + sentence(35, 20) + sentence(36, 3)
+    texts = {1: f"one {shared} one. {ending}First.", 2: f"two {shared} two. {ending}Second."}
+    found = {row.doc_id: row.text for row in remove_repeats(documents(spark, texts.items())).collect()}
+    assert found[1] == texts[1]
+    assert found[2] == texts[2].replace(whole, "").replace(ending, "")
+
+
 def test_a_passage_without_full_stops_is_found_behind_other_words(spark):
     passage = " ".join(words(20, 120))
     texts = {1: f"{' '.join(words(21, 33))} {passage} {' '.join(words(22, 7))}", 2: f"{' '.join(words(23, 50))} {passage}"}
