@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -18,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sqlmarker.llm.common import bound_batches
+from sqlmarker.llm.common import bound_batches, written
 
 WINDOW_WORDS = 13
 BYTES_PER_PASS = 16 << 20
@@ -83,7 +84,9 @@ def pair_counts(docs: DataFrame, windows: Windows) -> dict[int, int]:
         yield pd.DataFrame({"pair": list(counts), "docs": list(counts.values())}, dtype="int64")
 
     counted = docs.select("text").mapInPandas(run, "pair long, docs long").groupBy("pair").agg(F.sum("docs").alias("docs"))
-    return {row["pair"]: row["docs"] for row in counted.collect()}  # no more rows than the windows have pairs
+    counts = {row["pair"]: row["docs"] for row in counted.collect()}  # no more rows than the windows have pairs
+    shared.destroy()
+    return counts
 
 
 class WindowFinder:
@@ -130,28 +133,55 @@ def search(docs: DataFrame, finder: WindowFinder):
     return found("text")
 
 
+def text_digest() -> Column:
+    return F.sha2(F.coalesce("text", F.lit("")), 256)
+
+
+def written_hits(docs: DataFrame, finder: WindowFinder) -> DataFrame:
+    """digest, spans and item_ids of the texts that hold windows, written so that the finder can be released."""
+    shared = docs.sparkSession.sparkContext.broadcast(finder)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = ((digest, *shared.value.find(text)[1:]) for digest, text in zip(batch["digest"], batch["text"], strict=True))
+            yield pd.DataFrame([row for row in found if row[1]], columns=["digest", "spans", "item_ids"])
+
+    texts = docs.select(text_digest().alias("digest"), "text")
+    hits = written(texts.mapInPandas(run, "digest string, spans array<struct<start: int, end: int>>, item_ids array<string>"), "passages")
+    shared.destroy()
+    return hits
+
+
 def with_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """Add the column ``_passages``: n_words, spans and item_ids of the text.
 
-    The benchmark is searched in passes of about BYTES_PER_PASS of text, which bounds
-    what each task holds; a larger benchmark takes more passes over the documents.
+    The benchmark is searched in passes of about BYTES_PER_PASS of text.  Each pass
+    writes what it found and releases its windows before the next one begins, which
+    bounds what the driver and each task hold.
     """
     bound_batches(docs.sparkSession)
     benchmark = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     size_of_all = benchmark.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     passes = max(1, -(-size_of_all // BYTES_PER_PASS))
     share = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    columns = docs.columns
-    for one in range(passes):
+
+    def finder(one: int) -> WindowFinder:
         windows = Windows([(row[0], row[1]) for row in benchmark.where(share == one).collect()], size)
-        docs = docs.withColumn(f"_pass_{one}", search(docs, WindowFinder(windows, pair_counts(docs, windows))))
-    all_of = lambda name: F.flatten(F.array(*[F.col(f"_pass_{one}.{name}") for one in range(passes)]))
-    together = F.struct(
-        F.col("_pass_0.n_words").alias("n_words"),
-        F.array_sort(F.array_distinct(all_of("spans"))).alias("spans"),
-        F.array_sort(F.array_distinct(all_of("item_ids"))).alias("item_ids"),
-    )
-    return docs.select(*columns, together.alias("_passages"))
+        return WindowFinder(windows, pair_counts(docs, windows))
+
+    if passes == 1:
+        return docs.withColumn("_passages", search(docs, finder(0)))
+
+    @F.pandas_udf("long")
+    def word_count(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: len(words_of(text))).astype("int64")
+
+    hits = reduce(DataFrame.unionByName, [written_hits(docs, finder(one)) for one in range(passes)])
+    all_of = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(f"_{name}")
+    hits = hits.groupBy(F.col("digest").alias("_digest")).agg(all_of("spans"), all_of("item_ids"))
+    or_none = lambda name: F.coalesce(f"_{name}", F.array().cast(hits.schema[f"_{name}"].dataType)).alias(name)
+    together = F.struct(word_count("text").alias("n_words"), or_none("spans"), or_none("item_ids"))
+    return docs.withColumn("_digest", text_digest()).join(hits, "_digest", "left").select(*docs.columns, together.alias("_passages"))
 
 
 def words_hit() -> Column:
