@@ -1,6 +1,7 @@
 """Ready-to-run jobs over the text tables: ``fn(spark, data_dir) -> DataFrame``.
 
-``data_dir`` holds ``documents``, ``pages``, ``benchmark`` and ``labels`` as Parquet.
+``data_dir`` holds ``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings``
+as Parquet.
 Vocabulary files are read from ``tokenizer_dir``, by default the folder that the
 environment variable TOKENIZER_DIR names.
 """
@@ -17,11 +18,13 @@ from sqlmarker.llm import (
     decontaminate,
     exact_dedup,
     language_id,
+    lexical_search,
     main_text,
     near_dedup,
     quality,
     span_dedup,
     token_counts,
+    vector_search,
 )
 from sqlmarker.sources.tables import read_table
 
@@ -79,3 +82,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document comes from benchmark items."""
     return decontaminate.contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest other vectors of every twentieth one, to judge how well the space separates documents."""
+    return vector_search.nearest_neighbours(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that come closest to each benchmark item by their words."""
+    return lexical_search.search_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
