@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sqlmarker.llm.common import Memo, bound_batches, file_bytes
+from sqlmarker.llm.common import Memo, bound_batches, file_bytes, free_name
 
 # Words, matches and pairs of tokens whose results are remembered in each Python process.
 MEMO_ENTRIES = 400_000
@@ -178,6 +178,26 @@ def with_decoded(encoded: DataFrame, ranks_path: str) -> DataFrame:
     return encoded.withColumn("decoded", decode("token_ids"))
 
 
+def with_round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """Add ``token_ids`` and, decoded from them, ``decoded``, as the two functions above do.
+
+    Both come from one Python process, where two in a row would each hold a tokenizer
+    with all that it remembers.
+    """
+    bound_batches(docs.sparkSession)
+    ranks = docs.sparkSession.sparkContext.broadcast(file_bytes(ranks_path))
+
+    @F.pandas_udf("token_ids array<int>, decoded binary")
+    def round_trip(texts: pd.Series) -> pd.DataFrame:
+        own = coder(ranks.value)
+        ids = texts.map(own.encode)
+        return pd.DataFrame({"token_ids": ids, "decoded": ids.map(own.decode)})
+
+    both = free_name(docs, "coded")
+    coded = docs.withColumn(both, round_trip.asNondeterministic()(F.coalesce("text", F.lit(""))))
+    return coded.withColumns({name: F.col(f"{both}.{name}") for name in ("token_ids", "decoded")}).drop(both)
+
+
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Per text: tokens, and SHA-256 of the ids and of the decoded bytes.
 
@@ -185,7 +205,7 @@ def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:
     keeping the ids; decoded_sha256 equals the digest of the text itself.  A null text
     counts as empty; repeated rows and null ids are returned as they come.
     """
-    coded = with_decoded(with_token_ids(docs.select("doc_id", "text"), ranks_path), ranks_path)
+    coded = with_round_trip(docs.select("doc_id", "text"), ranks_path)
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

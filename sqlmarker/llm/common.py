@@ -31,6 +31,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it if ``df`` has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def file_bytes(path: str) -> bytes:
     """A vocabulary file, read once on the driver and shipped with the function that uses it."""
     with open(path, "rb") as file:

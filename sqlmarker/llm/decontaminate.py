@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sqlmarker.llm.common import bound_batches, written
+from sqlmarker.llm.common import bound_batches, free_name, written
 
 WINDOW_WORDS = 13
 BYTES_PER_PASS = 16 << 20
@@ -152,8 +152,8 @@ def written_hits(docs: DataFrame, finder: WindowFinder) -> DataFrame:
     return hits
 
 
-def with_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """Add the column ``_passages``: n_words, spans and item_ids of the text.
+def with_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, name: str = "passages") -> DataFrame:
+    """Add a column of that name: n_words, spans and item_ids of the text.
 
     The benchmark is searched in passes of about BYTES_PER_PASS of text.  Each pass
     writes what it found and releases its windows before the next one begins, which
@@ -170,24 +170,25 @@ def with_passages(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORD
         return WindowFinder(windows, pair_counts(docs, windows))
 
     if passes == 1:
-        return docs.withColumn("_passages", search(docs, finder(0)))
+        return docs.withColumn(name, search(docs, finder(0)))
 
     @F.pandas_udf("long")
     def word_count(texts: pd.Series) -> pd.Series:
         return texts.map(lambda text: len(words_of(text))).astype("int64")
 
     hits = reduce(DataFrame.unionByName, [written_hits(docs, finder(one)) for one in range(passes)])
-    all_of = lambda name: F.array_sort(F.array_distinct(F.flatten(F.collect_list(name)))).alias(f"_{name}")
-    hits = hits.groupBy(F.col("digest").alias("_digest")).agg(all_of("spans"), all_of("item_ids"))
-    or_none = lambda name: F.coalesce(f"_{name}", F.array().cast(hits.schema[f"_{name}"].dataType)).alias(name)
+    digest, found = free_name(docs, "digest"), free_name(docs, "found")
+    all_of = lambda part: F.array_sort(F.array_distinct(F.flatten(F.collect_list(part)))).alias(part)
+    hits = hits.groupBy(F.col("digest").alias(digest)).agg(F.struct(all_of("spans"), all_of("item_ids")).alias(found))
+    or_none = lambda part: F.coalesce(f"{found}.{part}", F.array().cast(hits.schema[found].dataType[part].dataType)).alias(part)
     together = F.struct(word_count("text").alias("n_words"), or_none("spans"), or_none("item_ids"))
-    return docs.withColumn("_digest", text_digest()).join(hits, "_digest", "left").select(*docs.columns, together.alias("_passages"))
+    return docs.withColumn(digest, text_digest()).join(hits, digest, "left").select(*docs.columns, together.alias(name))
 
 
-def words_hit() -> Column:
+def words_hit(passages: str = "passages") -> Column:
     """Words inside any of the sorted spans; what several spans cover counts once."""
     return F.aggregate(
-        "_passages.spans",
+        f"{passages}.spans",
         F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("words")),
         lambda so_far, span: F.struct(
             F.greatest(so_far["end"], span["end"]).alias("end"),
@@ -197,9 +198,9 @@ def words_hit() -> Column:
     )
 
 
-def contaminated() -> Column:
+def contaminated(passages: str = "passages") -> Column:
     """At least a twentieth of the words come from benchmark items."""
-    return (words_hit() > 0) & (20 * words_hit() >= F.col("_passages.n_words"))
+    return (words_hit(passages) > 0) & (20 * words_hit(passages) >= F.col(f"{passages}.n_words"))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -217,16 +218,17 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     return with_passages(docs.select("doc_id", "text"), benchmark).select(
         "doc_id",
-        "_passages.n_words",
+        "passages.n_words",
         words_hit().alias("n_hit"),
-        F.size("_passages.item_ids").cast("long").alias("n_items"),
-        F.sha2(F.array_join("_passages.item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+        F.size("passages.item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("passages.item_ids", ",").cast("binary"), 256).alias("items_sha256"),
         contaminated().alias("contaminated"),
-        "_passages.spans",
-        "_passages.item_ids",
+        "passages.spans",
+        "passages.item_ids",
     )
 
 
 def without_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, with all their columns."""
-    return with_passages(docs, benchmark).where(~contaminated()).select(docs.columns)
+    passages = free_name(docs, "passages")
+    return with_passages(docs, benchmark, name=passages).where(~contaminated(passages)).drop(passages)

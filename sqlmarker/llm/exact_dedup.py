@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sqlmarker.llm.common import written
+from sqlmarker.llm.common import free_name, written
 
 BLOCK_CHARS = 16_384
 KEY = ["doc_id", "text_sha256"]
@@ -64,12 +64,14 @@ def find_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     Texts are compared as they are; a null text counts as empty, and all empty
     texts are equal.  Rows that repeat both doc_id and text are one document and
     are returned and counted once.  A null doc_id is kept only in a group without
-    other ids.  Other columns of ``docs`` are ignored.
+    other ids.  An empty table gives no rows.  Other columns of ``docs`` are ignored.
     """
     names = written(text_names(docs, block_chars), "identities")
     groups = names.groupBy("steps", "name").agg(
         F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
     )
+    # Written before the join, so that Spark can split the copies of one text among tasks.
+    groups = written(groups, "copies")
     return names.join(groups, ["steps", "name"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
@@ -77,8 +79,8 @@ def find_copies(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
 
 def without_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, one of each group of equal texts, with all their columns."""
-    own = "_text_sha256"
-    kept = find_copies(docs).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias(own))
-    keyed = docs.withColumn("_sha", F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
-    same = keyed["doc_id"].eqNullSafe(kept["_kept_id"]) & (keyed["_sha"] == kept[own])
-    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_sha"]).drop("_sha")
+    sha = free_name(docs, "sha")
+    kept = find_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_sha"))
+    keyed = docs.withColumn(sha, F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+    same = keyed["doc_id"].eqNullSafe(kept["kept_id"]) & (keyed[sha] == kept["kept_sha"])
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", sha]).drop(sha)

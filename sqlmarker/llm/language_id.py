@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sqlmarker.llm.common import bound_batches, written
+from sqlmarker.llm.common import bound_batches, free_name, written
 
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 400
@@ -122,8 +122,8 @@ def fit_languages(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> L
     return LanguageModel(samples, found)
 
 
-def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add the column ``_language``: lang_pred and score of the text."""
+def with_language(docs: DataFrame, model: LanguageModel, name: str = "language") -> DataFrame:
+    """Add a column of that name: lang_pred and score of the text."""
     bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -131,7 +131,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(shared.value.predict, texts), columns=["lang_pred", "score"])
 
-    return docs.withColumn("_language", predict("text"))
+    return docs.withColumn(name, predict("text"))
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -141,9 +141,10 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text if no labelled document was there to learn from.  Repeated rows and null
     ids are returned as they come; other columns of ``docs`` are ignored.
     """
-    return with_language(docs.select("doc_id", "text"), model).select("doc_id", "_language.*")
+    return with_language(docs.select("doc_id", "text"), model).select("doc_id", "language.*")
 
 
 def keep_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """The rows of ``docs`` whose language can be told, with all their columns."""
-    return with_language(docs, model).where(F.col("_language.lang_pred") != UNKNOWN).select(docs.columns)
+    language = free_name(docs, "language")
+    return with_language(docs, model, language).where(F.col(f"{language}.lang_pred") != UNKNOWN).drop(language)

@@ -189,13 +189,23 @@ def in_split_bands(classes: DataFrame, texts: DataFrame, groups: DataFrame) -> D
     return banded.join(split, "band", "left_semi").select("doc_id", "group").distinct()
 
 
+def outside(one: str, other: str) -> Column:
+    """The least share of one text that is not in the other, if they have nothing in common before this shingle.
+
+    It is at least what stands before.  The other text also has no more shingles than
+    ``left`` for the ones of this text, so all beyond that number are outside, too.
+    """
+    beyond = F.col(f"size_{one}") - F.col(f"left_{other}")
+    return F.greatest(F.col(f"before_{one}"), beyond * F.col(f"least_share_{one}"))
+
+
 def may_match(one: str, other: str) -> Column:
-    """Whether two texts can be similar enough if these shares of their weights are not in the other.
+    """Whether two texts can be similar enough, by what stands before a shingle of both.
 
     With shares u and v outside the other text, the similarity is at most
     (1 - u) (1 - v) / (1 - u v).
     """
-    u, v = F.col(one), F.col(other)
+    u, v = outside(one, other), outside(other, one)
     return (1 - u) * (1 - v) >= SIMILARITY * (1 - u * v) - ROUNDING
 
 
@@ -214,23 +224,28 @@ def across_groups(texts: DataFrame, grouped: DataFrame) -> DataFrame:
         return pd.DataFrame([(hashes.view(np.int64), weights / weights.sum()) for hashes, weights in found], columns=["shingle", "share"])
 
     found = texts.join(grouped, "doc_id").select("doc_id", "group", F.xxhash64("packed").alias("version"), weighed("packed").alias("s"))
-    found = found.select("doc_id", "group", "version", F.explode(F.arrays_zip("s.shingle", "s.share")).alias("s"))
-    found = written(found.select("doc_id", "group", "version", "s.*"), "shingles")
+    whole = ["doc_id", "group", "version", F.size("s.shingle").alias("size"), F.array_min("s.share").alias("least_share")]
+    found = found.select(*whole, F.explode(F.arrays_zip("s.shingle", "s.share")).alias("s"))
+    found = written(found.select("*", "s.*").drop("s"), "shingles")
     # A shingle of one group only is in no pair, so it stands before all others.
     common = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts"), F.min("group").alias("low"), F.max("group").alias("high"))
     common = common.where("low < high").select("shingle", "texts")
     from_last = Window.partitionBy("doc_id", "version").orderBy(F.desc("texts"), F.desc("shingle"))
-    placed = found.join(common, "shingle").withColumn("before", 1 - F.sum("share").over(from_last))
-    placed = written(placed.where(F.col("before") <= 1 - SIMILARITY + ROUNDING).select("shingle", "group", "doc_id", "before"), "rare_shingles")
-
-    # Whole groups are paired first, so that members of one group never meet.  In a
-    # match, one of the two parts is no larger than if both were equal.
-    least = placed.groupBy("shingle", "group").agg(F.min("before").alias("before"))
+    placed = found.join(common, "shingle").withColumn("before", 1 - F.sum("share").over(from_last)).withColumn("left", F.count(F.lit(1)).over(from_last))
+    alike = ["group", "size", "least_share", "left"]
+    placed = placed.where(F.col("before") <= 1 - SIMILARITY + ROUNDING).select("shingle", "doc_id", "before", *alike)
+    placed = written(placed, "rare_shingles")
+
+    # Members of one group never meet, and those with equally many shingles before and
+    # behind this one meet others together.  In a match, one of the two parts before it
+    # is no larger than if both were equal.
+    first = placed.groupBy("shingle", *alike).agg(F.min("before").alias("before"))
     side = lambda table, name: table.select("shingle", *[F.col(column).alias(f"{column}_{name}") for column in table.columns if column != "shingle"])
-    short = least.where(F.col("before") <= (1 - SIMILARITY) / (1 + SIMILARITY) + ROUNDING)
-    met = side(short, "a").join(side(least, "b"), "shingle").where((F.col("group_a") != F.col("group_b")) & may_match("before_a", "before_b"))
-    met = met.select("shingle", "group_a", "group_b")
-    pairs = met.join(side(placed, "a"), ["shingle", "group_a"]).join(side(placed, "b"), ["shingle", "group_b"]).where(may_match("before_a", "before_b"))
+    of_side = lambda name: ["shingle", *[f"{column}_{name}" for column in alike]]
+    short = first.where(F.col("before") <= (1 - SIMILARITY) / (1 + SIMILARITY) + ROUNDING)
+    met = side(short, "a").join(side(first, "b"), "shingle").where((F.col("group_a") != F.col("group_b")) & may_match("a", "b"))
+    met = met.drop("before_a", "before_b")
+    pairs = met.join(side(placed, "a"), of_side("a")).join(side(placed, "b"), of_side("b")).where(may_match("a", "b"))
     return pairs.select(F.greatest("doc_id_a", "doc_id_b").alias("a"), F.least("doc_id_a", "doc_id_b").alias("b")).distinct()
 
 
@@ -313,7 +328,8 @@ def find_near_copies(docs: DataFrame) -> DataFrame:
     groups = members.join(groups, "least", "left").select("doc_id", F.coalesce("group", "least").alias("group"))
     groups = written(groups.distinct(), "groups")
 
-    sizes = groups.groupBy("group").agg(F.count(F.lit(1)).alias("group_size"))
+    # Written before the join, so that Spark can split the members of one group among tasks.
+    sizes = written(groups.groupBy("group").agg(F.count(F.lit(1)).alias("group_size")), "sizes")
     groups = groups.join(sizes, "group")
     ids = docs.select("doc_id").where("doc_id is not null").distinct().join(groups, "doc_id", "left")
     found = ids.select(

@@ -147,14 +147,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     parts = docs.select("doc_id", "version", parted("text").alias("s"))
     parts = parts.select("doc_id", "version", F.posexplode(F.arrays_zip("s.hash", "s.words")).alias("place", "s"))
     parts = written(parts.select("doc_id", "version", "place", "s.*"), "sentences")
-    several = parts.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash")
+    # Written before the join, so that Spark can split the places of one sentence among tasks.
+    several = written(parts.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated_sentences")
     # As a set, since equal rows bring the same sentences.
     repeated = parts.join(several, "hash", "left_semi").groupBy("doc_id", "version").agg(F.collect_set(F.struct("place", "words", "hash")).alias("repeated"))
     found = repeated.select("doc_id", "version", hashed("repeated").alias("r"))
     found = found.select("doc_id", "version", F.explode(F.arrays_zip("r.h1", "r.h2", "r.start", "r.end", "r.again")).alias("r"))
     found = written(found.select("doc_id", "version", "r.*"), "runs")
     shared = found.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    shared = shared.where("first < last").select("h1", "h2", "first")
+    shared = written(shared.where("first < last").select("h1", "h2", "first"), "repeated_runs")
     repeated = found.join(shared, ["h1", "h2"]).where("doc_id > first").select("doc_id", "version", "start", "end")
     repeated = repeated.unionByName(found.where("again").select("doc_id", "version", "start", "end"))
     spans = repeated.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))

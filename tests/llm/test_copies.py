@@ -41,6 +41,12 @@ def test_exact_copies_of_odd_rows(spark):
     assert find_copies(documents(spark, [])).collect() == []
 
 
+def test_columns_with_any_name_stay(spark):
+    docs = documents(spark, [(1, "same"), (2, "same"), (3, "other")]).selectExpr("*", "'mine' AS sha", "'mine' AS _sha")
+    kept = without_copies(docs)
+    assert kept.columns == docs.columns and {(row.doc_id, row.sha, row._sha) for row in kept.collect()} == {(2, "mine", "mine"), (3, "mine", "mine")}
+
+
 def test_similarity_is_the_jaccard_index_of_distinct_shingles():
     one = words(1, 60)
     other = one[:50] + words(2, 10)
@@ -70,6 +76,29 @@ def test_near_copies_are_grouped_and_others_left_alone(spark):
     assert find_near_copies(documents(spark, [])).collect() == []
 
 
+def test_near_copies_are_those_that_comparing_all_pairs_finds(spark):
+    """Copies of copies with few or many changes, in texts of unlike lengths that may repeat themselves."""
+    draw, texts = random.Random(9), []
+    for family in range(6):
+        base = words(family, 60 + 30 * family) * (1 + family % 2)
+        texts.append(base)
+        for _ in range(45):
+            copy = list(draw.choice([base, texts[-1]]))
+            for _ in range(draw.choice([0, 1, 1, 2, 3, 5])):
+                copy[draw.randrange(len(copy))] = draw.choice(["new", "other", f"own{draw.random()}"])
+            texts.append(copy[draw.choice([0, 0, 6]) :])
+    texts = [" ".join(text) for text in texts]
+    weighed, group = [shingles(text) for text in texts], list(range(len(texts)))
+    for i, one in enumerate(weighed):
+        for j in range(i):
+            if group[i] != group[j] and similarity(one, weighed[j]) >= 0.8:
+                low, high = sorted((group[i], group[j]))
+                group = [low if own == high else own for own in group]
+    found = {row.doc_id: row.group_id for row in find_near_copies(documents(spark, list(enumerate(texts)))).collect()}
+    assert 10 < len(set(group)) < len(texts) - 50
+    assert found == dict(enumerate(group))
+
+
 def test_near_copies_among_many_texts_on_one_template(spark):
     """All share a template, at a similarity below 0.8; only texts with the same ending come above it."""
     template = words(50, 220)
