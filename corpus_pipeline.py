@@ -35,8 +35,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def add_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with the token ids of their texts and the bytes that these decode to."""
-    ranks = jobs.vocabulary(jobs.BYTE_RANKS)
-    return byte_bpe.with_decoded(byte_bpe.with_token_ids(docs, ranks), ranks)
+    return byte_bpe.with_round_trip(docs, jobs.vocabulary(jobs.BYTE_RANKS))
 
 
 STAGES = [
