@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from sqlmarker.plans import grading, grading_reports, keys
 from sqlmarker.plans import submissions as subs
 from sqlmarker.plans.execution import ResultStore, run_statements, statement_results
 from sqlmarker.session import apply_defaults, checkpoint_root, fresh_work_path, work_path
-from sqlmarker.sources.tables import read_table, register_order_views
+from sqlmarker.sources.tables import ORDER_TABLES, read_table, register_order_views, tables_fingerprint
 from sqlmarker.streaming import submissions as streams
 
 # The assignment graded by the single-assignment jobs when none is given.
@@ -304,11 +305,31 @@ def grade_cohort(spark: SparkSession, data_dir: str, assignment: int = DEFAULT_A
     return grading.write_verdicts(detail, fresh_work_path(spark, "verdicts"))
 
 
+def _shared_store(spark: SparkSession, data_dir: str) -> ResultStore:
+    """The store of all statement results over the present order tables; what it holds is not run again."""
+    apply_defaults(spark)
+    register_order_views(spark, data_dir)
+    return ResultStore(spark, work_path(spark, "shared_results", tables_fingerprint(spark, data_dir, ORDER_TABLES)))
+
+
 def grade_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grading detail of every assignment, materialised once for the reports below."""
-    detail = _grading_detail(spark, data_dir, None)
-    path = fresh_work_path(spark, "graded")
-    detail.write.mode("overwrite").parquet(path)
+    """Grading detail of every assignment.
+
+    It is graded once and stored; the reports below, and later runs, read the stored table
+    until any file of the order, question or submission tables changes.
+    """
+    key = tables_fingerprint(spark, data_dir, (*ORDER_TABLES, "questions", "submissions"))
+    finished = work_path(spark, "graded", key)
+    try:
+        return spark.read.parquet(spark.read.parquet(finished).first()["path"])
+    except AnalysisException:  # not graded yet
+        pass
+    store = _shared_store(spark, data_dir)
+    detail = grading.grade(spark, _t(spark, data_dir, "submissions"), _t(spark, data_dir, "questions"), store)
+    path = fresh_work_path(spark, "graded_detail")
+    detail.write.parquet(path)
+    # Named only when complete, so that a run cut off before leaves nothing to be read.
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").parquet(finished)
     return spark.read.parquet(path)
 
 
@@ -320,7 +341,8 @@ def resume_grading(
     spark: SparkSession, data_dir: str, assignment: int = DEFAULT_ASSIGNMENT, stop_after: int | None = None
 ) -> DataFrame:
     """grade_cohort whose statement results persist, so a restart skips finished answers."""
-    root = work_path(spark, "resume", _data_key(data_dir), f"assignment={assignment}")
+    key = tables_fingerprint(spark, data_dir, (*ORDER_TABLES, "questions", "submissions"))
+    root = work_path(spark, "resume", key, f"assignment={assignment}")
     detail = _grading_detail(spark, data_dir, assignment, store_root=f"{root}/store", stop_after=stop_after)
     return grading.write_verdicts(detail, f"{root}/verdicts")
 
@@ -331,12 +353,10 @@ def _detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_statements_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate each distinct answer text of all uploads once; one row per text."""
-    apply_defaults(spark)
-    register_order_views(spark, data_dir)
-    store = ResultStore(spark, fresh_work_path(spark, "results"))
-    answers = grading.cut_files(_t(spark, data_dir, "submissions")).where(F.col("utf8"))
-    run_statements(spark, answers.select("statement"), store)
-    return grading_reports.statement_table(statement_results(store))
+    store = _shared_store(spark, data_dir)
+    answers = grading.cut_files(_t(spark, data_dir, "submissions")).where(F.col("utf8")).select("statement").distinct()
+    run_statements(spark, answers, store)
+    return grading_reports.statement_table(statement_results(store).join(answers, "statement", "left_semi"))
 
 
 def classify_query_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,9 @@ Storage, below one root folder:
 * `results/rid=r<sha256>/` -- the rows of one result: `mid` (a row id that
   increases in result order) and `cells` (array<string>);
 * `outcomes/batch=<id>/` -- one row per finished statement: rid, statement,
-  status (ok / error / no_result), error_class, the result labels and
-  result_rid, the rid under which its rows are stored.
+  status (ok / error / no_result), error_class, the result labels,
+  result_rid, the rid under which its rows are stored, and for errors whether
+  the text is no well-formed query and what went wrong, in words.
 
 Texts that differ only in spelling (keyword case, spacing, a redundant
 parenthesis) usually analyse to the same plan.  Before executing, each
@@ -41,7 +42,7 @@ import uuid
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import AnalysisException, ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -51,7 +52,8 @@ from sqlmarker.functions.sql_dialect import UnsafeStatement, prepare_query
 from sqlmarker.functions.submission_text import leading_command
 
 OUTCOME_SCHEMA = (
-    "rid string, statement string, status string, error_class string, columns array<string>, result_rid string"
+    "rid string, statement string, status string, error_class string, columns array<string>, result_rid string, "
+    "syntax_error boolean, error_text string"
 )
 ROWS_SCHEMA = "rid string, mid bigint, cells array<string>"
 
@@ -90,9 +92,7 @@ class ResultStore:
         df = self._read(self.outcomes_path, OUTCOME_SCHEMA)
         if df is None:
             return self.spark.createDataFrame([], OUTCOME_SCHEMA)
-        return df.select("rid", "statement", "status", "error_class", "columns", "result_rid").dropDuplicates(
-            ["rid"]
-        )
+        return df.drop("batch").dropDuplicates(["rid"])
 
     def rows(self) -> DataFrame:
         """Stored result rows: rid, mid, cells."""
@@ -113,12 +113,38 @@ def _error_class(exc: BaseException) -> str:
         cond = exc.getCondition()
         if cond:
             return cond
+    java = getattr(exc, "java_exception", None)
+    if java is not None:
+        while java.getCause() is not None:
+            java = java.getCause()
+        return java.getClass().getSimpleName()
     return type(exc).__name__
 
 
+def error_text(exc: BaseException) -> str:
+    """What went wrong in one line, with the part of the statement that caused it where Spark names one."""
+    parts = [context.fragment() for context in exc.getQueryContext()] if isinstance(exc, PySparkException) else []
+    said = next((line for line in str(exc).splitlines() if line.strip()), _error_class(exc))
+    said = re.sub(r"^\[[\w.]+\] |\s*SQLSTATE: \w+.*$", "", said.strip())
+    said = said if getattr(exc, "java_exception", None) is None else _error_class(exc)
+    # What was added to the text before it ran is not the student's.
+    part = _ADDED.sub("", parts[0]).strip() if parts and parts[0] else ""
+    return f"{said} At: {part}" if part else said
+
+
+def failed(rid: str, statement: str, error_class: str, text: str, syntax: bool = False) -> tuple:
+    return (rid, statement, "error", error_class, [], None, syntax, text)
+
+
 # SQLSTATE classes of faults that lie in a statement or in the values it computes:
 # unsupported, wrong row count, bad data, bad syntax or name, raised by the statement.
-_STATEMENT_FAULTS = {"0A", "21", "22", "42", "P0"}
+_STATEMENT_FAULTS = {"0A", "21", "22", "42", "54", "P0"}
+# Failures of the machines or the storage; no statement is ever blamed for them.
+_OUTER_FAULTS = re.compile(
+    r"ExecutorLost|[Ll]ost executor|executor.{0,40} exited|No space left|quota exceeded|Stage cancelled because SparkContext"
+    r"|SparkContext (was|has been) shut ?down|stopped SparkContext|MetadataFetchFailed|Connection refused"
+)
+_ADDED = re.compile(r" COLLATE UTF8_LCASE")
 
 
 def is_statement_fault(exc: BaseException) -> bool:
@@ -146,19 +172,35 @@ class StatementRunner:
         """Analyse a statement: an outcome tuple when it cannot run, else its DataFrame."""
         if command:
             # Commands are never handed to Spark: they would change the tables.
-            return (rid, statement, "no_result", "command", [], None)
+            return (rid, statement, "no_result", "command", [], None, None, None)
         if not statement.strip():
-            return (rid, statement, "error", "blank", [], None)
+            return failed(rid, statement, "blank", "The answer is blank.", syntax=True)
         try:
             return self.spark.sql(prepare_query(statement))
         except UnsafeStatement:
-            return (rid, statement, "error", "unsafe", [], None)
-        except ValueError as exc:
-            return (rid, statement, "error", type(exc).__name__, [], None)
+            return failed(rid, statement, "unsafe", "The answer calls a function that is not allowed.")
+        except ValueError:
+            return failed(rid, statement, "blank", "The answer is blank.", syntax=True)
         except Exception as exc:
-            if not is_statement_fault(exc):
-                raise
-            return (rid, statement, "error", _error_class(exc), [], None)
+            return self.blamed(exc, lambda: self.spark.sql(prepare_query(statement)), rid, statement)
+
+    def blamed(self, exc: Exception, again, rid: str, statement: str):
+        """The outcome of a statement that failed with ``exc``, or what ``again`` returns if that succeeds.
+
+        Where Spark does not say that the statement is to blame, a trivial query that
+        writes to the store must succeed and the statement fail the same way once more.
+        Anything else is raised: it may be a lost executor or a full disk.
+        """
+        if not is_statement_fault(exc):
+            if _OUTER_FAULTS.search(str(exc)):
+                raise exc
+            self.spark.range(1).write.mode("overwrite").parquet(f"{self.store.root}/trials/{uuid.uuid4().hex}")
+            try:
+                return again()
+            except Exception as second:
+                if _OUTER_FAULTS.search(str(second)) or _error_class(second) != _error_class(exc):
+                    raise
+        return failed(rid, statement, _error_class(exc), error_text(exc), isinstance(exc, ParseException))
 
     def executed_result(self, df: DataFrame) -> str | None:
         """The rid of an executed statement with the same plan and labels, if any."""
@@ -184,8 +226,8 @@ class StatementRunner:
     def execute(self, rid: str, statement: str, df: DataFrame) -> tuple:
         """Run one planned statement and write its rows under its rid.
 
-        Only faults of the statement become its outcome.  Any other failure ends the
-        run, and a restart evaluates the statement again.
+        Only faults of the statement become its outcome (see ``blamed``).  Any other failure
+        ends the run, and a restart evaluates the statement again.
         """
         sc = self.spark.sparkContext
         tag = f"sqlmarker-{rid[:16]}-{uuid.uuid4().hex[:8]}"
@@ -202,16 +244,16 @@ class StatementRunner:
             sc.addJobTag(tag)
             if self.timeout_seconds:
                 threading.Thread(target=cancel_when_late, daemon=True).start()
-            labels = list(df.columns)
-            out = stringify_rows(df).select(F.monotonically_increasing_id().alias("mid"), "cells")
-            out.write.mode("overwrite").parquet(self.store.result_path(rid))
-            return (rid, statement, "ok", None, labels, rid)
+            try:
+                return self.write_result(rid, statement, df)
+            except Exception as exc:
+                if late.is_set():
+                    raise
+                return self.blamed(exc, lambda: self.write_result(rid, statement, df), rid, statement)
         except Exception as exc:
             if late.is_set():
                 raise StatementTimeout(f"ran longer than {self.timeout_seconds} seconds: {statement}") from exc
-            if not is_statement_fault(exc):
-                raise
-            return (rid, statement, "error", _error_class(exc), [], None)
+            raise
         finally:
             done.set()
             try:
@@ -219,6 +261,11 @@ class StatementRunner:
             except Exception:
                 pass
 
+    def write_result(self, rid: str, statement: str, df: DataFrame) -> tuple:
+        out = stringify_rows(df).select(F.monotonically_increasing_id().alias("mid"), "cells")
+        out.write.mode("overwrite").parquet(self.store.result_path(rid))
+        return (rid, statement, "ok", None, list(df.columns), rid, None, None)
+
     def run_chunk(self, chunk: list, pool: ThreadPoolExecutor) -> list[tuple]:
         planned = list(pool.map(lambda r: (r, self.plan(r["rid"], r["statement"], r["command"])), chunk))
         outcomes: list[tuple] = []
@@ -245,9 +292,9 @@ class StatementRunner:
         for rid, statement, plan, result_rid in shared:
             base = status_of.get(result_rid)
             if base is not None and base[2] != "ok":
-                outcomes.append((rid, statement, "error", base[3], [], None))
+                outcomes.append((rid, statement, *base[2:]))
             else:
-                outcomes.append((rid, statement, "ok", None, list(plan.columns), result_rid))
+                outcomes.append((rid, statement, "ok", None, list(plan.columns), result_rid, None, None))
         return outcomes
 
 
@@ -359,6 +406,8 @@ def statement_results(store: ResultStore) -> DataFrame:
             ),
             F.when(F.col("status") == "ok", F.coalesce("fp", F.lit(0).cast("decimal(38,0)"))).alias("fp"),
             F.when(F.col("status") == "ok", F.coalesce("fp_ordered", F.lit(0).cast("decimal(38,0)"))).alias("fp_ordered"),
+            "syntax_error",
+            "error_text",
         )
     )
 

@@ -146,6 +146,8 @@ def answer_outcomes(answers: DataFrame, keys: DataFrame, results: DataFrame) ->
         F.col("columns").alias("a_columns"),
         F.col("row_count").alias("a_rows"),
         F.col("result_rid").alias("a_result"),
+        "syntax_error",
+        "error_text",
     )
     key_res = results.select(
         F.col("rid").alias("key_rid"),

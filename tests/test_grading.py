@@ -3,7 +3,7 @@
 import pytest
 
 from sqlmarker import jobs
-from sqlmarker.plans.execution import ResultStore, StatementRunStopped, StatementTimeout, is_statement_fault, run_statements
+from sqlmarker.plans.execution import ResultStore, StatementRunner, StatementRunStopped, StatementTimeout, is_statement_fault, run_statements
 
 from tiny_school import EXPECTED, write_school
 
@@ -95,3 +95,36 @@ def test_only_faults_of_a_statement_count_as_its_error(spark, scratch):
     found = run_statements(spark, spark.createDataFrame([(text,) for text in faulty], "statement string"), ResultStore(spark, scratch))
     assert [row.status for row in found.collect()] == ["error"] * len(faulty)
     assert not is_statement_fault(RuntimeError("Job aborted due to stage failure: executor 3 lost"))
+
+
+def test_no_answer_stops_the_others(spark, scratch):
+    """Answers that fail in ways for which Spark names no cause of the statement's own."""
+    faulty = [
+        "SELECT id FROM range(9) WHERE CAST(id AS string) RLIKE '('",
+        "SELECT sequence(1, 10000000000 + id) FROM range(2)",
+        "SELECT array_repeat(id, 2147483647) FROM range(2)",
+        "(" * 6000 + "SELECT 1" + ")" * 6000,
+    ]
+    texts = [*faulty, "SELECT 1 AS one", "SELEC 1", "SELECT missing FROM range(1)", ""]
+    found = run_statements(spark, spark.createDataFrame([(text,) for text in texts], "statement string"), ResultStore(spark, scratch))
+    found = {row.statement: row for row in found.collect()}
+    assert {text for text, row in found.items() if row.status == "error"} == set(texts) - {"SELECT 1 AS one"}
+    assert {text for text, row in found.items() if row.syntax_error} == {"SELEC 1", ""}
+    assert "missing" in found["SELECT missing FROM range(1)"].error_text and "SELEC" in found["SELEC 1"].error_text
+
+
+def test_a_lost_executor_is_never_an_answers_fault(spark, scratch):
+    runner = StatementRunner(spark, ResultStore(spark, scratch))
+    lost = RuntimeError("Job aborted due to stage failure: ExecutorLostFailure (executor 3 exited)")
+    with pytest.raises(RuntimeError, match="ExecutorLost"):
+        runner.blamed(lost, lambda: None, "r", "SELECT 1")
+    assert runner.blamed(RuntimeError("unclear"), lambda: "second try", "r", "SELECT 1") == "second try"
+
+
+def test_stored_grading_is_read_until_a_table_changes(spark, scratch):
+    school = write_school(spark, scratch)
+    first = jobs.grade_all(spark, school)
+    assert jobs.grade_all(spark, school).inputFiles() == first.inputFiles()
+    customers = spark.read.parquet(f"{school}/customers.parquet").collect()
+    spark.createDataFrame(customers[:1], spark.read.parquet(f"{school}/customers.parquet").schema).write.mode("overwrite").parquet(f"{school}/customers.parquet")
+    assert jobs.grade_all(spark, school).inputFiles() != first.inputFiles()
