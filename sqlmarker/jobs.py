@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sqlmarker.functions.cells import cells_column
 from sqlmarker.functions.sql_dialect import prepare_query
 from sqlmarker.operators import hierarchy, quality, relational, reporting, similarity
-from sqlmarker.plans import grading, grading_reports, keys
+from sqlmarker.plans import feedback, grading, grading_reports, keys
 from sqlmarker.plans import submissions as subs
 from sqlmarker.plans.execution import ResultStore, run_statements, statement_results
 from sqlmarker.session import apply_defaults, checkpoint_root, fresh_work_path, work_path
@@ -305,7 +305,7 @@ def grade_cohort(spark: SparkSession, data_dir: str, assignment: int = DEFAULT_A
     return grading.write_verdicts(detail, fresh_work_path(spark, "verdicts"))
 
 
-def _shared_store(spark: SparkSession, data_dir: str) -> ResultStore:
+def shared_store(spark: SparkSession, data_dir: str) -> ResultStore:
     """The store of all statement results over the present order tables; what it holds is not run again."""
     apply_defaults(spark)
     register_order_views(spark, data_dir)
@@ -324,7 +324,7 @@ def grade_all(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.parquet(spark.read.parquet(finished).first()["path"])
     except AnalysisException:  # not graded yet
         pass
-    store = _shared_store(spark, data_dir)
+    store = shared_store(spark, data_dir)
     detail = grading.grade(spark, _t(spark, data_dir, "submissions"), _t(spark, data_dir, "questions"), store)
     path = fresh_work_path(spark, "graded_detail")
     detail.write.parquet(path)
@@ -353,7 +353,7 @@ def _detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_statements_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate each distinct answer text of all uploads once; one row per text."""
-    store = _shared_store(spark, data_dir)
+    store = shared_store(spark, data_dir)
     answers = grading.cut_files(_t(spark, data_dir, "submissions")).where(F.col("utf8")).select("statement").distinct()
     run_statements(spark, answers, store)
     return grading_reports.statement_table(statement_results(store).join(answers, "statement", "left_semi"))
@@ -409,6 +409,18 @@ def common_wrong_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return grading_reports.common_wrong_answers(_detail(spark, data_dir))
 
 
+def student_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each answer passed or failed, with a readable report per file below the work folder."""
+    told = feedback.student_feedback(_detail(spark, data_dir))
+    feedback.write_reports(told, fresh_work_path(spark, "student_reports"))
+    return told
+
+
+def wrong_result_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wrong results that students share, however their queries are written."""
+    return feedback.wrong_result_groups(_detail(spark, data_dir), shared_store(spark, data_dir))
+
+
 def _model_store(spark: SparkSession, data_dir: str) -> ResultStore:
     apply_defaults(spark)
     register_order_views(spark, data_dir)
