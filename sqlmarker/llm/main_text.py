@@ -3,8 +3,10 @@
 The pages of a host are laid over each other: elements that have the same path of
 tags and class names are one node.  A node whose content or inner structure is
 nearly the same on all pages belongs to the site and not to the page; its entropy
-is low.  Such branches are cut from every page, inside marked articles, too, and so
-are those that their markup names as menus, adverts, forms and the like.  If most of
+is low.  Such branches are cut from every page, inside marked articles, too, unless
+something inside them is important; and so are those that their markup names as menus,
+adverts, forms and the like.  Copies of a page count once.  Headings and labels, such as
+"Ingredients", may recur on all pages: they stay with what they stand before.  If most of
 what is left stands in marked articles, these are the main text; otherwise all of it is.
 """
 
@@ -27,7 +29,7 @@ LEAST_PAGES = 5
 LEAST_IMPORTANCE = 0.3
 
 # Elements whose content is never read.
-SILENT = frozenset("script style noscript template head title svg iframe object canvas select button textarea datalist math".split())
+SILENT = frozenset("script style noscript template head title svg iframe object canvas select button textarea datalist annotation annotation-xml".split())
 # Elements that hold no part of an article.
 ASIDE = frozenset("nav footer aside form dialog menu".split())
 MAIN = frozenset(["article", "main"])
@@ -35,8 +37,11 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements that run inside a line of text; all others begin and end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter output progress q "
-    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+    "annotation annotation-xml math mfrac mi mn mo mover mroot mrow ms mspace msqrt msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LABELS = HEADINGS | {"dt", "th", "caption", "figcaption"}
 # Which open elements a new one ends, where the end tag may be left out.
 ENDS = {
     **dict.fromkeys(["li"], ({"li"}, {"ul", "ol", "menu"})),
@@ -55,10 +60,10 @@ BOILERPLATE = frozenset(
 
 
 class Node:
-    __slots__ = ("tag", "path", "main", "cut", "named", "size")
+    __slots__ = ("tag", "path", "main", "cut", "named", "code", "size")
 
-    def __init__(self, tag: str, path: str, main: bool, cut: bool, named: bool = False):
-        self.tag, self.path, self.main, self.cut, self.named = tag, path, main, cut, named
+    def __init__(self, tag: str, path: str, main: bool, cut: bool, named: bool = False, code: bool = False):
+        self.tag, self.path, self.main, self.cut, self.named, self.code = tag, path, main, cut, named, code
         self.size = 0  # characters of text inside
 
 
@@ -124,14 +129,17 @@ class PageReader(HTMLParser):
                         break
         around = self.open[-1]
         given = {name: value or "" for name, value in attrs if name in ("class", "id", "role", "hidden", "aria-hidden")}
-        names = set(re.split(r"[^a-z]+", " ".join(given.get(name, "") for name in ("class", "id", "role")).lower()))
+        # The id of a heading names its text, and classes inside code its syntax.
+        telling = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+        code = around.code or tag in ("pre", "code")
+        names = set() if code else set(re.split(r"[^a-z]+", " ".join(given.get(name, "") for name in telling).lower()))
         marks = tag in MAIN or given.get("role") in ("main", "article")
         main = around.main or marks
         cut = around.cut or tag in SILENT or tag in ASIDE or "hidden" in given or given.get("aria-hidden") == "true"
         named = bool(names & BOILERPLATE) and tag not in ("html", "body")
         cut = cut or (tag == "header" and not around.main) or (named and tag in INLINE)
-        style = f"{tag}.{given['class']}" if given.get("class") else tag
-        node = Node(tag, f"{around.path}/{style}", main, cut, named)
+        style = f"{tag}.{given['class']}".replace("/", "|") if given.get("class") else tag
+        node = Node(tag, f"{around.path}/{style}", main, cut, named, code)
         if marks and not cut:
             for outer in self.open:
                 self.marked.pop(outer, None)
@@ -177,17 +185,34 @@ def node_contents(html: str) -> dict[str, int]:
     return {path: xxhash.xxh3_64_intdigest("\n".join(texts)) - (1 << 63) for path, texts in inside.items()}
 
 
+def is_label(path: str) -> bool:
+    return path.rpartition("/")[2].partition(".")[0] in LABELS
+
+
 def main_text(html: str, unimportant) -> str:
     """The blocks of a page that lie in no unimportant node; marked articles come alone if they are most of it."""
     cut = set(unimportant) if unimportant is not None else set()
-    blocks = [(main, text) for paths, main, text in page_blocks(html) if cut.isdisjoint(paths)]
-    marked = [text for main, text in blocks if main]
-    texts = [text for _, text in blocks]
+    kept: list[tuple[bool, str]] = []
+    below: tuple[str, ...] = ()  # the nodes around the block after this one, if that stays
+    for paths, main, text in reversed(page_blocks(html)):
+        outside = [path for path in paths if path in cut]
+        parent = paths[-2] if len(paths) > 1 else ""
+        if outside and outside == [paths[-1]] and is_label(paths[-1]):
+            # Right below the page's body, what follows may be anything.
+            stays = parent in below and parent.rpartition("/")[2].partition(".")[0] not in ("body", "html")
+        else:
+            stays = not outside
+        below = paths if stays else ()
+        if stays:
+            kept.append((main, text))
+    kept.reverse()
+    marked = [text for main, text in kept if main]
+    texts = [text for _, text in kept]
     return "\n\n".join(marked if 2 * sum(map(len, marked)) >= sum(map(len, texts)) else texts)
 
 
 def unimportant_nodes(pages: DataFrame) -> DataFrame:
-    """host and path of the nodes whose contents hardly differ between a host's pages.
+    """host and path of the nodes whose contents hardly differ between a host's pages, as those of all nodes inside.
 
     The entropy of the contents' shares, to the base of the number of pages, is 1 if
     all pages differ and 0 if all are alike.
@@ -195,16 +220,25 @@ def unimportant_nodes(pages: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [(host, path, content) for host, html in zip(batch["host"], batch["html"], strict=True) for path, content in node_contents(html).items()]
-            yield pd.DataFrame(rows, columns=["host", "path", "content"])
-
-    nodes = pages.select("host", "html").mapInPandas(read, "host string, path string, content long")
+            rows = [
+                (host, path, content, xxhash.xxh3_64_intdigest(html) - (1 << 63))
+                for host, html in zip(batch["host"], batch["html"], strict=True)
+                for path, content in node_contents(html).items()
+            ]
+            yield pd.DataFrame(rows, columns=["host", "path", "content", "page"])
+
+    nodes = pages.select("host", "html").mapInPandas(read, "host string, path string, content long, page long").distinct()
     contents = nodes.groupBy("host", "path", "content").agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n")
     # The entropy of shares n / total is log(total) - sum(n log n) / total.
     importance = 1 - F.sum(F.col("n") * F.log("n")) / total / F.log(total)
     judged = contents.groupBy("host", "path").agg(total.alias("pages"), importance.alias("importance"))
-    return judged.where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE)).select("host", "path")
+    judged = written(judged.where(F.col("pages") >= LEAST_PAGES), "judged_nodes")
+    low = F.col("importance") < LEAST_IMPORTANCE
+    parts = F.split("path", "/")
+    above = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda depth: F.array_join(F.slice(parts, 1, depth), "/"))
+    needed = judged.where(~low).select("host", F.explode(above).alias("path")).distinct()
+    return judged.where(low).select("host", "path").join(needed, ["host", "path"], "left_anti")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -76,3 +76,20 @@ def test_the_site_tree_judges_marked_articles_too(spark):
     found = {(row.url[7], row.page_id): row.text for row in extract_main_text(pages).collect()}
     assert all(found["a", i] == f"Text number {i} of the site." for i in range(8))
     assert all(found["b", i].startswith(f"A whole story in a plain element, number {i}.") for i in range(8))
+
+
+def test_articles_keep_recurring_headings_code_and_formulas(spark):
+    body = """<article><h1>Cake {i}</h1><h2 id="related-work">Ingredients</h2><ul><li>{i} eggs<li>Flour {i}</ul>
+    <h2>Method</h2><p>Stir {i} times: <math><msup><mi>x</mi><mn>{i}</mn></msup><annotation>x^{i}</annotation></math>.</p>
+    <pre><code><span class="hljs-comment"># note {i}</span> run</code></pre></article>"""
+    pages = spark.createDataFrame([(i, f"http://c.example/{i}", PAGE.format(body=body.format(i=i))) for i in range(9)], "page_id long, url string, html string")
+    for row in extract_main_text(pages).collect():
+        i = row.page_id
+        assert row.text.split("\n\n") == [f"Cake {i}", "Ingredients", f"{i} eggs", f"Flour {i}", "Method", f"Stir {i} times: x{i}.", f"# note {i} run"]
+
+
+def test_copies_of_a_page_do_not_make_it_unimportant(spark):
+    page = lambda story: PAGE.format(body=f"<article><h1>{story}</h1><p>All about {story}, {'very ' * 4000}long.</p></article>")
+    rows = [(i, f"http://d.example/{i}", page("copies" if i < 20 else f"number {i}")) for i in range(24)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(row.text.startswith("copies\n\nAll about copies, very") if row.page_id < 20 else row.text.startswith(f"number {row.page_id}\n") for row in found)
