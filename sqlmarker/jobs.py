@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from sqlmarker.functions.cells import cells_column
 from sqlmarker.functions.sql_dialect import prepare_query
-from sqlmarker.operators import hierarchy, quality, relational, reporting, similarity
+from sqlmarker.operators import hierarchy, practice, quality, relational, reporting, similarity
+from sqlmarker.operators import sales_mart as sales
 from sqlmarker.plans import feedback, grading, grading_reports, keys
 from sqlmarker.plans import submissions as subs
 from sqlmarker.plans.execution import ResultStore, run_statements, statement_results
 from sqlmarker.session import apply_defaults, checkpoint_root, fresh_work_path, work_path
-from sqlmarker.sources.tables import ORDER_TABLES, read_table, register_order_views, tables_fingerprint
+from sqlmarker.sources.tables import ORDER_TABLES, order_tables, read_table, register_order_views, tables_fingerprint
 from sqlmarker.streaming import submissions as streams
 
 # The assignment graded by the single-assignment jobs when none is given.
@@ -159,6 +160,19 @@ def upsert_order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.merge_order_headers(spark, headers, target)
 
 
+def practice_database(spark: SparkSession, data_dir: str, share: float = 0.1, seed: int = 0) -> DataFrame:
+    """Write a small copy of the order database; returns the rows kept per table and id."""
+    folder = fresh_work_path(spark, "practice")
+    return practice.rows_by_id(practice.write_practice_database(spark, order_tables(spark, data_dir), folder, share, seed))
+
+
+def sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean, joined table of sales for reports and return it."""
+    path = fresh_work_path(spark, "sales")
+    name = f"sales_{path.rsplit('/', 1)[1]}"
+    return sales.write_sales_mart(spark, sales.sales_mart(order_tables(spark, data_dir)), name, path)
+
+
 # ---------------------------------------------------------------- reports
 
 def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,12 +155,13 @@ def quarantine_order_lines(order_details: DataFrame, order_headers: DataFrame, p
     Rules in order: unknown_order, unknown_product, bad_quantity, conflicting_line
     (another distinct line has the same order_id and product_id).  References are
     tested with left outer joins against distinct key sets; the conflict rule is a
-    window count over (order_id, product_id), which shares the shuffle of the
-    distinct step.
+    window count over (order_id, product_id).  Lines are shuffled by order_id once,
+    which serves the distinct step, the window and the join with the orders.
     """
     from pyspark.sql.window import Window
 
-    lines = distinct_order_lines(order_details)
+    columns = ("order_id", "product_id", "unit_price", "quantity", "discount")
+    lines = distinct_order_lines(order_details.select(*columns).repartition("order_id"))
     order_ids = order_headers.select("order_id").distinct().withColumn("_has_order", F.lit(True))
     product_ids = products.select("product_id").distinct().withColumn("_has_product", F.lit(True))
     per_pair = Window.partitionBy("order_id", "product_id")

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 
 from sqlmarker import jobs
-from sqlmarker.operators import hierarchy, quality, relational, reporting
+from sqlmarker.operators import hierarchy, quality, relational, reporting, sales_mart
 from sqlmarker.plans import submissions
 
 CASES = {
@@ -40,6 +40,7 @@ CASES = {
     "validate_order_tables": quality.VALIDATE_ORDER_TABLES_SQL,
     "quarantine_order_lines": quality.QUARANTINE_ORDER_LINES_SQL,
     "upsert_order_headers": quality.UPSERT_ORDER_HEADERS_SQL,
+    "sales_mart": sales_mart.SALES_MART_SQL,
     "revenue_by_product": reporting.REVENUE_BY_PRODUCT_SQL,
     "revenue_by_customer": reporting.REVENUE_BY_CUSTOMER_SQL,
     "monthly_sales_by_employee": reporting.MONTHLY_SALES_BY_EMPLOYEE_SQL,
