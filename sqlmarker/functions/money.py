@@ -3,9 +3,7 @@
 Prices are decimal(19,4) and discounts decimal(4,2).  Spark keeps a product of
 decimals exact while its precision stays within 38 digits; past that it rounds
 the scale.  The helpers below size the operands so every intermediate value is
-exact for realistic magnitudes (prices below 10^8, quantities below 10^7) and
-fail loudly, through ANSI casts, instead of rounding silently beyond them.
-Doubles appear only in the final output.
+exact.  Doubles appear only in the final output.
 """
 
 from __future__ import annotations
@@ -19,17 +17,16 @@ def line_net(unit_price: Column, discount: Column, quantity: Column) -> Column:
     return unit_price * (F.lit(1) - discount) * quantity
 
 
-def line_discount_product(unit_price: Column, discount: Column, quantity: Column) -> Column:
-    """unit_price * (unit_price * discount) * quantity, exact (the second assignment's 'amount').
+def discount_product_sum(unit_price: Column, discount: Column, quantity: Column) -> Column:
+    """Sum of unit_price * (unit_price * discount) * quantity (the second assignment's 'amount') as a double.
 
-    The full decimal(19,4) product would need 44 digits, so the price is narrowed to
-    decimal(12,4) and the quantity to decimal(7,0): 12+12+4+7 digits = 38, scale 10.
+    The product of full decimal(19,4) prices would need 44 digits.  Each price is therefore
+    split into millions and a rest, and the three parts of its square are summed exactly.
+    For prices below a million only the last part is not zero, and the sum is rounded once.
     """
-    price = unit_price.cast("decimal(12,4)")
-    qty = quantity.cast("decimal(7,0)")
-    return price * (price * discount.cast("decimal(4,2)")) * qty
-
-
-def exact_sum_as_double(amount: Column) -> Column:
-    """Sum decimals exactly and convert once at the end."""
-    return F.sum(amount).cast("double")
+    rest = (unit_price % F.lit(1_000_000)).cast("decimal(10,4)")
+    millions = ((unit_price - rest) / F.lit(1_000_000)).cast("decimal(9,0)")
+    factor = (discount * quantity.cast("decimal(10,0)")).cast("decimal(14,2)")
+    parts = ((millions * millions, 1e12), (millions * rest, 2e6), (rest * rest, 1.0))
+    small, *large = [F.sum(part * factor).cast("double") * F.lit(scale) for part, scale in reversed(parts)]
+    return small + large[0] + large[1]

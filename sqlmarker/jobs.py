@@ -18,7 +18,7 @@ from sqlmarker.functions.cells import cells_column
 from sqlmarker.functions.sql_dialect import prepare_query
 from sqlmarker.operators import hierarchy, practice, quality, relational, reporting, similarity
 from sqlmarker.operators import sales_mart as sales
-from sqlmarker.plans import feedback, grading, grading_reports, keys
+from sqlmarker.plans import feedback, grading, grading_reports, keys, upload_table
 from sqlmarker.plans import submissions as subs
 from sqlmarker.plans.execution import ResultStore, run_statements, statement_results
 from sqlmarker.session import apply_defaults, checkpoint_root, fresh_work_path, work_path
@@ -133,13 +133,16 @@ def dedupe_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.dedupe_customers(_t(spark, data_dir, "customers"))
 
 
-def validate_order_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_order_tables(spark: SparkSession, data_dir: str, fail_on: tuple[str, ...] = ()) -> DataFrame:
+    """Write the report of all checks and return it; bad rows raise for checks in ``fail_on`` and warn for others."""
     report = quality.validate_order_tables(
-        *[_t(spark, data_dir, n) for n in ("customers", "employees", "shippers", "products", "order_headers", "order_details")]
+        *[_t(spark, data_dir, n) for n in ("customers", "shippers", "products", "order_headers", "order_details")]
     )
-    path = work_path(spark, "validation", _data_key(data_dir))
-    report.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path = fresh_work_path(spark, "validation")
+    report.coalesce(1).write.parquet(path)
+    report = spark.read.parquet(path)
+    quality.enforce_checks(report, fail_on)
+    return report
 
 
 def quarantine_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,11 +274,11 @@ def ingest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/submissions")
 
 
-def latest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    latest = subs.latest_submissions(_t(spark, data_dir, "submissions"))
-    path = fresh_work_path(spark, "latest")
-    latest.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def latest_submissions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Take the uploads into the maintained table at ``folder`` (a new one if none is given) and return it."""
+    folder = folder or fresh_work_path(spark, "latest")
+    upload_table.upsert_uploads(spark, _t(spark, data_dir, "submissions"), folder)
+    return upload_table.read_latest(spark, folder)
 
 
 def question_answer_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ collects rows; the report holds one row per check.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ORDER_HEADER_COLUMNS = (
@@ -53,87 +55,81 @@ def dedupe_customers(customers: DataFrame) -> DataFrame:
     )
 
 
-def _surplus_copies(df: DataFrame) -> DataFrame:
-    """Rows beyond the first copy of each distinct row, as a one-row count."""
-    return df.groupBy(*df.columns).count().agg(F.sum(F.col("count") - 1).alias("bad"))
-
-
-def _check(name: str, bad: DataFrame, total: DataFrame) -> DataFrame:
-    """One report row from a one-row `bad` frame and a one-row `total` frame."""
-    both = bad.select(F.lit(name).alias("check"), F.coalesce(F.col("bad"), F.lit(0)).cast("bigint").alias("bad"))
-    return both.join(total.select(F.lit(name).alias("check"), F.col("total").cast("bigint")), "check")
-
-
-def _count(df: DataFrame, alias: str) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(alias))
+def _stacked(counts: DataFrame, checks: tuple[str, ...]) -> DataFrame:
+    """One report row per check from one row of counts with a column for each and ``total``."""
+    pairs = ", ".join(f"'{check}', coalesce({check}, 0)" for check in checks)
+    return counts.selectExpr(f"stack({len(checks)}, {pairs}) AS (check, bad)", "coalesce(total, 0) AS total")
 
 
 def validate_order_tables(
-    customers: DataFrame,
-    employees: DataFrame,
-    shippers: DataFrame,
-    products: DataFrame,
-    order_headers: DataFrame,
-    order_details: DataFrame,
+    customers: DataFrame, shippers: DataFrame, products: DataFrame, order_headers: DataFrame, order_details: DataFrame
 ) -> DataFrame:
     """Count broken references and impossible values, one row per check.
 
-    Reference checks are left-anti joins against the distinct keys of the
-    referenced table, so a repeated key never inflates a count and the probe
-    side is never multiplied.  Value checks are conditional counts in one scan.
-    Each check is a one-row aggregate; the report is their union.
+    Each table is read whole once: equal rows are counted first, which finds the
+    repeats, and the other checks add up these counts.  Rows are then summed per
+    reference, so a customer or product with a large share of all rows meets the table
+    that it refers to as one row.
     """
-    cust_ids = customers.select("customer_id").distinct()
-    ship_ids = shippers.select(F.col("shipper_id").alias("ship_via")).distinct()
-    order_ids = order_headers.select("order_id").distinct()
-    product_ids = products.select("product_id").distinct()
-
-    oh = order_headers.select("order_id", "customer_id", "ship_via", "order_date", "shipped_date")
-    od = order_details.select("order_id", "product_id", "quantity")
-    oh_total = _count(oh, "total")
-    od_total = _count(od, "total")
-    oh_values = oh.agg(
-        F.count_if(F.col("customer_id").isNull()).alias("null_customer"),
-        F.count_if(F.col("shipped_date") < F.col("order_date")).alias("before"),
+    def counted(df: DataFrame) -> DataFrame:
+        return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+    def known(df: DataFrame, key: str, name: str, flag: str) -> DataFrame:
+        return df.select(F.col(key).alias(name)).distinct().withColumn(flag, F.lit(True))
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
+    repeats = F.sum(F.col("copies") - 1).alias("repeated_rows")
+    rows = F.sum("copies").alias("total")
+    headers = (
+        counted(order_headers)
+        .groupBy("customer_id", "ship_via")
+        .agg(rows_where(F.col("shipped_date") < F.col("order_date")).alias("before"), repeats, rows)
+        .withColumnRenamed("total", "copies")
+        .join(known(customers, "customer_id", "customer_id", "has_customer"), "customer_id", "left")
+        .join(known(shippers, "shipper_id", "ship_via", "has_shipper"), "ship_via", "left")
+        .agg(
+            rows_where(F.col("customer_id").isNotNull() & F.col("has_customer").isNull()).alias("orders_unknown_customer"),
+            rows_where(F.col("customer_id").isNull()).alias("orders_null_customer"),
+            rows_where(F.col("ship_via").isNotNull() & F.col("has_shipper").isNull()).alias("orders_unknown_shipper"),
+            F.sum("before").alias("orders_shipped_before_ordered"),
+            F.sum("repeated_rows").alias("repeated_rows"),
+            rows,
+        )
     )
-    unknown_customer = _count(
-        oh.where(F.col("customer_id").isNotNull()).join(cust_ids, "customer_id", "left_anti"), "bad"
+    # One shuffle by order serves the count of equal rows and the join with the orders.
+    lines = (
+        counted(order_details.repartition("order_id"))
+        .join(known(order_headers, "order_id", "order_id", "has_order"), "order_id", "left")
+        .groupBy("product_id")
+        .agg(
+            rows_where(F.col("has_order").isNull()).alias("lines_unknown_order"),
+            rows_where(F.col("quantity") <= 0).alias("lines_bad_quantity"),
+            repeats,
+            rows,
+        )
+        .withColumnRenamed("total", "copies")
+        .join(known(products, "product_id", "product_id", "has_product"), "product_id", "left")
+        .agg(
+            rows_where(F.col("has_product").isNull()).alias("lines_unknown_product"),
+            *[F.sum(name).alias(name) for name in ("lines_unknown_order", "lines_bad_quantity", "repeated_rows")],
+            rows,
+        )
     )
-    unknown_shipper = _count(oh.where(F.col("ship_via").isNotNull()).join(ship_ids, "ship_via", "left_anti"), "bad")
-    unknown_order = _count(od.join(order_ids, "order_id", "left_anti"), "bad")
-    unknown_product = _count(od.join(product_ids, "product_id", "left_anti"), "bad")
-    bad_quantity = od.agg(F.count_if(F.col("quantity") <= 0).alias("bad"))
-
-    repeated = (
-        _surplus_copies(order_headers)
-        .unionByName(_surplus_copies(order_details))
-        .unionByName(_surplus_copies(customers))
-        .agg(F.sum("bad").alias("bad"))
+    report = (
+        _stacked(headers, (*CHECKS[:4], "repeated_rows"))
+        .unionByName(_stacked(lines, CHECKS[4:]))
+        .unionByName(_stacked(counted(customers).agg(repeats, rows), ("repeated_rows",)))
     )
-    all_rows = (
-        oh_total.unionByName(od_total).unionByName(_count(customers, "total")).agg(F.sum("total").alias("total"))
-    )
-    parts = [
-        _check("orders_unknown_customer", unknown_customer, oh_total),
-        _check("orders_null_customer", oh_values.select(F.col("null_customer").alias("bad")), oh_total),
-        _check("orders_unknown_shipper", unknown_shipper, oh_total),
-        _check("orders_shipped_before_ordered", oh_values.select(F.col("before").alias("bad")), oh_total),
-        _check("lines_unknown_order", unknown_order, od_total),
-        _check("lines_unknown_product", unknown_product, od_total),
-        _check("lines_bad_quantity", bad_quantity, od_total),
-        _check("repeated_rows", repeated, all_rows),
-    ]
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    return report
+    return report.groupBy("check").agg(F.sum("bad").alias("bad"), F.sum("total").alias("total"))
 
 
 class CheckFailed(RuntimeError):
     """Raised when a check configured to fail finds bad rows."""
 
 
-def enforce_checks(report: DataFrame, fail_on: tuple[str, ...] = (), warn=print) -> list[tuple[str, int, int]]:
+def enforce_checks(report: DataFrame, fail_on: tuple[str, ...] = (), warn=warnings.warn) -> list[tuple[str, int, int]]:
     """Act on a validation report: raise for checks in `fail_on`, warn for the others.
 
     The report has one row per check, so collecting it is bounded by the
@@ -241,11 +237,6 @@ def _next_version(current: str) -> int:
     return int(current.rstrip("/").rsplit("/v", 1)[1]) + 1
 
 
-def read_merged_order_headers(spark: SparkSession, target_path: str) -> DataFrame | None:
-    current = _current_version(spark, target_path)
-    return spark.read.parquet(current) if current else None
-
-
 # Standard SQL stating what the checks above return (tests compare on DuckDB).
 DISTINCT_ORDER_LINES_SQL = (
     "SELECT DISTINCT order_id, product_id, unit_price, quantity, discount FROM order_details"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sqlmarker.functions.money import line_discount_product, line_net
+from sqlmarker.functions.money import discount_product_sum, line_net
 from sqlmarker.functions.text import (
     contains_ignore_case,
     equals_ignore_case,
@@ -159,15 +159,12 @@ def order_discount_product(order_details: DataFrame, order_headers: DataFrame) -
     Both sides keep their repeated rows, so a repeated header multiplies its lines.
     The aggregate is partial on the map side before the shuffle on order_id.
     """
-    lines = order_details.select(
-        "order_id",
-        line_discount_product(F.col("unit_price"), F.col("discount"), F.col("quantity")).alias("x"),
-    )
+    lines = order_details.select("order_id", "unit_price", "discount", "quantity")
     heads = order_headers.select("order_id", "customer_id")
     return (
         lines.join(heads, "order_id")
         .groupBy("order_id", "customer_id")
-        .agg(F.sum("x").cast("double").alias("amount"))
+        .agg(discount_product_sum(F.col("unit_price"), F.col("discount"), F.col("quantity")).alias("amount"))
         .select("amount", "order_id", "customer_id")
         .orderBy(F.col("customer_id").asc_nulls_first(), "order_id")
     )

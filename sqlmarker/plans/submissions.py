@@ -237,23 +237,6 @@ def latest_submissions(submissions: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest(current: DataFrame | None, latest: DataFrame) -> DataFrame:
-    """Combine a maintained latest-upload table with the latest rows of new uploads.
-
-    The later row wins per (assignment, student).  `uploads` cannot be summed
-    blindly, since a rerun would count the same uploads twice; callers pass the
-    full upload history or rows of new submission ids only.
-    """
-    if current is None:
-        return latest
-    both = current.unionByName(latest)
-    best = F.max(F.struct("submitted_at", "submission_id", "file_name")).alias("best")
-    return both.groupBy("assignment", "student").agg(best, F.sum("uploads").alias("uploads")).select(
-        "assignment", "student", "best.submission_id", "best.file_name", "best.submitted_at",
-        F.col("uploads").cast("bigint"),
-    )
-
-
 def identical_submissions(submissions: DataFrame) -> DataFrame:
     """Groups of distinct uploads with byte-identical, non-empty content.
 
@@ -378,12 +361,6 @@ def question_answer_times(history: DataFrame) -> DataFrame:
     )
 
 
-def statements_to_run(statements: DataFrame) -> DataFrame:
-    """The distinct normalised statement texts of a set of answers."""
-    return statements.select(statement_text(F.col("sql")).alias("statement")).distinct()
-
-
-
 # Standard SQL stating what some of the views above return (tests compare on DuckDB).
 _UNIQUE_SUBMISSIONS_SQL = "(SELECT DISTINCT ON (submission_id) * FROM submissions)"
 _STUDENT_SQL = "CASE WHEN instr(file_name, '_') > 1 THEN split_part(file_name, '_', 1) END"
