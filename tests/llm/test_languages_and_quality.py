@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from text_rows import ODD_TEXTS, documents, odd_documents
 
 from sqlmarker.llm.language_id import fit_languages, held_out, keep_languages, predict_languages
-from sqlmarker.llm.quality import score_quality
+from sqlmarker.llm.quality import score_quality, with_expected
 
 WORDS = {
     "en": "the and of with which would through house water people think about should world where".split(),
@@ -57,3 +57,53 @@ def test_quality_draws_small_sites_towards_the_rest(spark):
     assert empty.collect() == []
     unlabelled = score_quality(docs, labels.limit(0), F.col("source"), F.lit("all")).collect()
     assert {row.own for row in unlabelled} == {0.5}
+
+
+def plain_expected(rows):
+    """The same means in plain Python: (host, path, own) to what the other rows say."""
+    def groups(key):
+        found = {}
+        for row in rows:
+            found.setdefault(key(row), []).append(row[2])
+        return found
+
+    def half(found, towards):
+        n = sum(map(len, found.values()))
+        if n == len(found):
+            return 1e9
+        mean = {key: sum(own) / len(own) for key, own in found.items()}
+        inside = max(1e-6, sum((x - mean[key]) ** 2 for key, own in found.items() for x in own) / (n - len(found)))
+        between = sum(len(own) * (mean[key] - towards(key)) ** 2 for key, own in found.items())
+        return inside / max(1e-6, (between - len(found) * inside) / n)
+
+    hosts, paths = groups(lambda row: row[0]), groups(lambda row: row[:2])
+    whole = sum(row[2] for row in rows) / len(rows)
+    of_host = half(hosts, lambda host: whole)
+    of_path = half(paths, lambda key: (sum(hosts[key[0]]) + of_host * whole) / (len(hosts[key[0]]) + of_host))
+    for host, path, own in rows:
+        towards = (whole * len(rows) - own) / (len(rows) - 1)
+        for others, weight in ((hosts[host], of_host), (paths[host, path], of_path)):
+            towards = (sum(others) - own + weight * towards) / (len(others) - 1 + weight)
+        yield towards
+
+
+def test_expected_quality_equals_plain_means_of_the_other_documents(spark):
+    draw = random.Random(3)
+    for size in (2, 30, 200):
+        rows = [(host, draw.choice("xyz"), min(1.0, draw.random() * (1 + ord(host) % 4) / 3)) for host in draw.choices("aaaaabcdefgh", k=size)]
+        table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id int, host string, path string, own double")
+        found = {row.doc_id: row.expected for row in with_expected(table).collect()}
+        assert all(abs(found[i] - expected) < 1e-6 for i, expected in enumerate(plain_expected(rows)))
+
+
+def test_quality_by_words_alone(spark):
+    draw = random.Random(5)
+    # Both kinds look alike but for some of their words.
+    words = [WORDS["en"] + ["casino", "jackpot"], WORDS["en"] + ["reason", "chapter"]]
+    rows = [(i, " ".join(draw.choices(words[i % 2], k=60)), "here") for i in range(600)]
+    docs = spark.createDataFrame([*rows, (600, "word " * 200_000, "here"), (601, None, None)], "doc_id long, text string, source string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id long, quality int")
+    found = {row.doc_id: row.good for row in score_quality(docs, labels, F.col("source"), F.lit("all")).collect()}
+    unseen = [row.doc_id for row in docs.where(held_out() & F.col("doc_id").between(0, 599)).collect()]
+    assert len(found) == 602 and len(unseen) > 100
+    assert sum(found[i] == bool(i % 2) for i in unseen) >= 0.95 * len(unseen)
