@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sqlmarker.llm.common import in_one_task
+
 Turn = tuple[str, str]  # role and text
 Template = Callable[[list[Turn], bool], str]
 
@@ -96,7 +98,7 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
     empty = lambda name: F.coalesce(name, F.lit("")).alias(name)
     key = F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("key")
     turns = conversations.select(key, "turn", empty("role"), empty("text"))
-    turns = turns.repartition("key").sortWithinPartitions("key", "turn", "role", "text")
+    turns = in_one_task(turns, "key", "turn", "role", "text")
     formatted = turns.mapInPandas(
         run, "key string, formatted string, answers array<struct<start: int, end: int>>, rewrites_history boolean"
     )

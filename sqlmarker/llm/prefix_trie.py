@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sqlmarker.llm.common import bound_batches, written
+from sqlmarker.llm.common import bound_batches, in_one_task, written
 
 WIDTH = 8
 ID_BYTES = 16
@@ -86,7 +86,7 @@ def turn_rows(turns: DataFrame, width: int) -> DataFrame:
             yield pd.DataFrame(found, columns=["conv_id", "first", "start", "turns", "last"])
 
     schema = "conv_id long, first long, start binary, turns array<struct<id: binary, bytes: long>>, last boolean"
-    turns = turns.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "id")
+    turns = in_one_task(turns, "conv_id", "turn", "id")
     rows = turns.select("conv_id", "id", "bytes").mapInPandas(run, schema)
     return rows.select("conv_id", "first", "start", *[F.get("turns", F.lit(i)).alias(f"t{i + 1}") for i in range(width)], "last")
 
@@ -177,7 +177,7 @@ def end_digests(ends: DataFrame) -> DataFrame:
 
     chunk = F.floor(F.col("conv_id") / IDS_PER_CHUNK).alias("chunk")
     ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids")
-    chunks = ends.groupBy("node", chunk).agg(ids).repartition("node").sortWithinPartitions("node", "chunk")
+    chunks = in_one_task(ends.groupBy("node", chunk).agg(ids), "node", "chunk")
     return chunks.select("node", "ids").mapInPandas(run, "node binary, ends_sha256 string")
 
 

@@ -2,6 +2,9 @@ import hashlib
 import random
 from collections import Counter, defaultdict
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from sqlmarker.llm.prefix_trie import prefix_trie, trie_report
 
 SCHEMA = "conv_id long, turn long, role string, text string, node string, depth string"
@@ -63,3 +66,15 @@ def test_turns_with_the_same_number_stand_in_one_order(spark):
     rows = [(conv_id, 0, "user", text, "", "") for conv_id, texts in enumerate(["abc", "cab", "bca"]) for text in texts]
     nodes, ends = prefix_trie(spark.createDataFrame(rows, SCHEMA))
     assert nodes.count() == 4 and ends.select("node").distinct().count() == 1
+
+
+def test_turns_from_joins_stay_with_their_conversation(spark):
+    """Both parts of the turns, and the ids, are placed by conv_id already, but a small join moves one part again."""
+    conversations = {i: [("user", "a")] * (4 + i % 14) for i in range(60)}
+    turns = turn_table(spark, conversations).select("conv_id", "turn", "role", "text")
+    ids = turns.select("conv_id").distinct()
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn"))
+    placed = turns.withColumn("turn", place)
+    given = placed.where("turn <= 4").withColumn("conv_id", F.explode(F.array("conv_id"))).join(ids, "conv_id", "left_semi")
+    for _ in range(3):
+        assert by_node(trie_report(given.unionByName(placed.where("turn > 4")), ids)) == plain_trie(conversations)
