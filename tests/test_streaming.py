@@ -65,3 +65,11 @@ def test_streams_across_restart(spark, tmp_path):
     got = [(r.submission_id, r.question, r.status, r.verdict, r.reason) for r in graded.collect()]
     assert len(got) == len({(a, b) for a, b, *_ in got})
     assert {(a, b): (c, d, e) for a, b, c, d, e in got} == want
+
+
+def test_latest_submissions_of_a_table_in_parts(spark, tmp_path):
+    school = write_school(spark, str(tmp_path))
+    uploads = read_table(spark, school, "submissions")
+    columns = ["assignment", "student", "submission_id", "submitted_at", "uploads"]
+    found = jobs.stream_latest_submissions(spark, school).select(columns).collect()
+    assert sorted(found) == sorted(subs.latest_submissions(uploads).select(columns).collect())
