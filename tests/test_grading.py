@@ -128,3 +128,18 @@ def test_stored_grading_is_read_until_a_table_changes(spark, scratch):
     customers = spark.read.parquet(f"{school}/customers.parquet").collect()
     spark.createDataFrame(customers[:1], spark.read.parquet(f"{school}/customers.parquet").schema).write.mode("overwrite").parquet(f"{school}/customers.parquet")
     assert jobs.grade_all(spark, school).inputFiles() != first.inputFiles()
+
+
+def test_texts_that_start_like_no_query_never_reach_the_driver(spark, scratch, monkeypatch):
+    """Their outcomes are those that planning them gives; names and texts are made up."""
+    texts = ["ana7 answer SELECT 1", "briñulo SELECT 'a", "SELEC 1", "_x", "explain select 1", "x ) ; (select 1", "use shop", "Drop table customers"]
+    planned = ["FROM range(1)", "VALUES (1)", "table nowhere", "x reflect('a', 'b')", "1.5 x", "(SELECT 1)", "/* a */ SELECT 2", "with a as (select 1) select * from a", ""]
+    runner, seen = StatementRunner(spark, ResultStore(spark, f"{scratch}/plain")), []
+    command = lambda text: "command" if text.split()[0].lower() in ("use", "drop") else None
+    want = {text: runner.plan("", text, command(text))[1:] for text in texts}
+    plan = StatementRunner.plan
+    monkeypatch.setattr(StatementRunner, "plan", lambda self, rid, statement, command: seen.append(statement) or plan(self, rid, statement, command))
+    found = run_statements(spark, spark.createDataFrame([(text,) for text in texts + planned], "statement string"), ResultStore(spark, scratch)).collect()
+    assert sorted(seen) == sorted(planned)
+    assert {row.statement: tuple(row)[1:] for row in found if row.statement in want} == want
+    assert {row.statement for row in found} == {*texts, *planned}
