@@ -104,3 +104,11 @@ def test_row_differences_count_repeats(spark):
     table = lambda rows: spark.createDataFrame([(1, 1, cells) for cells in rows], "assignment int, question int, cells array<string>")
     before, after = [["a"], ["a"], [None], [""]], [["a"], [None], [None], ["b"]]
     assert [tuple(row) for row in row_differences(table(before), table(after)).collect()] == [(1, 1, 2, 2)]
+
+
+def test_many_small_reports_are_written_by_several_tasks(spark, scratch):
+    told = spark.range(64).selectExpr("id AS submission_id", "1 AS question", "'ana_1.sql' AS file_name", "'Ana' AS display", "'CORRECT' AS verdict", "CAST(NULL AS string) AS message")
+    feedback.write_reports(told, f"{scratch}/reports")
+    written = [name for _, _, names in os.walk(f"{scratch}/reports") for name in names if name.startswith("part-")]
+    assert len(written) == 64
+    assert len({name.split("-")[1] for name in written}) > 8
