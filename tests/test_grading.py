@@ -3,7 +3,8 @@
 import pytest
 
 from sqlmarker import jobs
-from sqlmarker.plans.execution import ResultStore, StatementRunner, StatementRunStopped, StatementTimeout, is_statement_fault, run_statements
+from sqlmarker.plans.compare import compare_results
+from sqlmarker.plans.execution import ResultStore, StatementRunner, StatementRunStopped, StatementTimeout, is_statement_fault, run_statements, snapshot_results
 
 from tiny_school import EXPECTED, write_school
 
@@ -143,3 +144,24 @@ def test_texts_that_start_like_no_query_never_reach_the_driver(spark, scratch, m
     assert sorted(seen) == sorted(planned)
     assert {row.statement: tuple(row)[1:] for row in found if row.statement in want} == want
     assert {row.statement for row in found} == {*texts, *planned}
+
+
+def test_only_rows_of_results_that_may_be_equal_are_compared(spark, scratch, monkeypatch):
+    """A result shared by answer and key is equal without reading it; others are read only if their fingerprints agree."""
+    store = ResultStore(spark, scratch)
+    texts = {
+        "key": "SELECT id FROM range(0, 50, 1, 3) ORDER BY id",
+        "same": "SELECT id FROM range(0, 50, 1, 7) WHERE id >= 0 ORDER BY id",
+        "turned": "SELECT id FROM range(50) ORDER BY id DESC",
+        "other": "SELECT id + 1 AS id FROM range(50)",
+    }
+    run_statements(spark, spark.createDataFrame([(text,) for text in texts.values()], "statement string"), store)
+    results = snapshot_results(store)
+    rid = {row.statement: row.rid for row in results.collect()}
+    rid = {name: rid[text] for name, text in texts.items()}
+    read, rows = [], ResultStore.rows
+    monkeypatch.setattr(ResultStore, "rows", lambda self, rids=None: read.append(rids) or rows(self, rids))
+    pairs = spark.createDataFrame([(rid[name], rid["key"], True) for name in texts], "a string, k string, ordered boolean")
+    found = {row.a: (row.same, row.same_ordered) for row in compare_results(pairs, results, store).collect()}
+    assert {name: found[rid[name]] for name in texts} == {"key": (True, True), "same": (True, True), "turned": (True, False), "other": (False, False)}
+    assert [set(rids) for rids in read] == [{rid["key"], rid["same"], rid["turned"]}]
