@@ -146,6 +146,19 @@ def test_texts_that_start_like_no_query_never_reach_the_driver(spark, scratch, m
     assert {row.statement for row in found} == {*texts, *planned}
 
 
+def test_comments_without_a_query_never_reach_the_driver(spark, scratch, monkeypatch):
+    """Pasted output after `--` has the outcome that planning it gives; the texts are made up."""
+    texts = ["-- result pasted below | Ba | 'Fa", "--", "  -- reflect('x')", "-- a /* b"]
+    planned = ["-- a\nSELECT 1", "-- ends with \\", "- 1"]
+    runner, seen = StatementRunner(spark, ResultStore(spark, f"{scratch}/plain")), []
+    want = {text: runner.plan("", text, None)[1:] for text in texts}
+    plan = StatementRunner.plan
+    monkeypatch.setattr(StatementRunner, "plan", lambda self, rid, statement, command: seen.append(statement) or plan(self, rid, statement, command))
+    found = run_statements(spark, spark.createDataFrame([(text,) for text in texts + planned], "statement string"), ResultStore(spark, scratch)).collect()
+    assert sorted(seen) == sorted(planned)
+    assert {row.statement: tuple(row)[1:] for row in found if row.statement in want} == want
+
+
 def test_only_rows_of_results_that_may_be_equal_are_compared(spark, scratch, monkeypatch):
     """A result shared by answer and key is equal without reading it; others are read only if their fingerprints agree."""
     store = ResultStore(spark, scratch)
