@@ -9,7 +9,7 @@ from tiny_school import EXPECTED, write_school
 
 from sqlmarker import jobs
 from sqlmarker.plans import feedback
-from sqlmarker.plans.execution import ResultStore
+from sqlmarker.plans.execution import ResultStore, run_statements, snapshot_results
 from sqlmarker.plans.key_versions import refresh_keys, row_differences, stored_keys, stored_rows
 from sqlmarker.sources.submission_files import source_submission_files
 from sqlmarker.sources.tables import read_table
@@ -112,3 +112,16 @@ def test_many_small_reports_are_written_by_several_tasks(spark, scratch):
     written = [name for _, _, names in os.walk(f"{scratch}/reports") for name in names if name.startswith("part-")]
     assert len(written) == 64
     assert len({name.split("-")[1] for name in written}) > 8
+
+
+def test_only_results_that_may_be_alike_are_read(spark, scratch, monkeypatch):
+    store = ResultStore(spark, scratch)
+    one, renamed, other = texts = ["SELECT id FROM range(5)", "SELECT id AS n FROM range(5)", "SELECT 7 AS id"]
+    run_statements(spark, spark.createDataFrame([(text,) for text in texts], "statement string"), store)
+    results = snapshot_results(store)
+    rid = {row.statement: row.rid for row in results.collect()}
+    read, rows = [], ResultStore.rows
+    monkeypatch.setattr(ResultStore, "rows", lambda self, rids=None: read.append(rids) or rows(self, rids))
+    found = {row.result: row["class"] for row in feedback.result_classes(results, results.select("result_rid"), store).collect()}
+    assert found[rid[one]] == found[rid[renamed]] != found[rid[other]]
+    assert [set(rids) for rids in read] == [{rid[one], rid[renamed]}]
