@@ -66,3 +66,12 @@ def test_build_answer_keys_summary(spark, tmp_path):
     assert summary[(1, 1)] == (["company_name", "city", "fax"], 4)
     assert summary[(1, 2)] == (["order_id", "freight"], 3)
     assert summary[(1, 3)] == (["contact_title"], 4)
+
+
+def test_rows_of_keys_are_not_shuffled_to_number_them(spark, scratch, capsys):
+    store = ResultStore(spark, scratch)
+    questions = spark.createDataFrame([(1, 1, False, "SELECT id FROM range(0, 9, 1, 3)")], "assignment int, question int, ordered boolean, sql string")
+    rows = keys.key_rows(keys.evaluate_model_queries(spark, questions, store), store)
+    rows.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert sorted((row.ordinal, row.cells) for row in rows.collect()) == [(i + 1, [str(i)]) for i in range(9)]
