@@ -122,3 +122,14 @@ def test_similar_pairs_with_many_copies(spark):
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
     assert got[(200, 201, 2)] == 1.0
+
+
+def test_candidates_are_scored_exactly_in_tiles_of_few_files(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK_FILES", 3)
+    rng = random.Random(3)
+    sets = {i: rng.sample(range(40), rng.randrange(1, 30)) for i in range(24)}
+    classes = spark.createDataFrame([(i, i % 2, codes) for i, codes in sets.items()], "cid bigint, grp int, codes array<bigint>")
+    pairs = [(a, b, a % 2) for a, b in itertools.combinations(sets, 2) if a % 2 == b % 2 and rng.random() < 0.6]
+    candidates = spark.createDataFrame(pairs, "ca bigint, cb bigint, grp int")
+    got = {(r.ca, r.cb, r.grp): r.similarity for r in similarity.scored(candidates, classes).collect()}
+    assert got == {(a, b, grp): _jaccard(set(sets[a]), set(sets[b])) for a, b, grp in pairs}
