@@ -35,6 +35,16 @@ CHECKS = (
 )
 
 
+# Order lines that one task compares with each other in memory.
+LINES_PER_TASK = 500_000
+
+
+def line_partitions(order_details: DataFrame) -> int:
+    """In how many parts to deal out the order lines, so that a part stays small however many lines there are."""
+    usual = int(order_details.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, -(-order_details.count() // LINES_PER_TASK))
+
+
 def distinct_order_lines(order_details: DataFrame) -> DataFrame:
     """Verbatim repeated lines collapse; lines differing in any column stay."""
     return order_details.select("order_id", "product_id", "unit_price", "quantity", "discount").distinct()
@@ -100,7 +110,7 @@ def validate_order_tables(
     )
     # One shuffle by order serves the count of equal rows and the join with the orders.
     lines = (
-        counted(order_details.repartition("order_id"))
+        counted(order_details.repartition(line_partitions(order_details), "order_id"))
         .join(known(order_headers, "order_id", "order_id", "has_order"), "order_id", "left")
         .groupBy("product_id")
         .agg(
@@ -157,7 +167,7 @@ def quarantine_order_lines(order_details: DataFrame, order_headers: DataFrame, p
     from pyspark.sql.window import Window
 
     columns = ("order_id", "product_id", "unit_price", "quantity", "discount")
-    lines = distinct_order_lines(order_details.select(*columns).repartition("order_id"))
+    lines = distinct_order_lines(order_details.select(*columns).repartition(line_partitions(order_details), "order_id"))
     order_ids = order_headers.select("order_id").distinct().withColumn("_has_order", F.lit(True))
     product_ids = products.select("product_id").distinct().withColumn("_has_product", F.lit(True))
     per_pair = Window.partitionBy("order_id", "product_id")

@@ -74,3 +74,13 @@ def test_new_uploads_change_only_their_buckets(spark, scratch):
     # Folders of a run that stopped before it was recorded are not read.
     uploads(spark, (9, 1, "bo_z.sql", 20)).selectExpr("*", "0 AS bucket").write.parquet(f"{folder}/latest/run=stopped")
     assert table() == expected
+
+
+def test_order_lines_are_dealt_out_in_parts_of_bounded_size(spark, monkeypatch):
+    lines = spark.range(1000).selectExpr("id AS order_id", "id % 7 AS product_id", "1.0 AS unit_price", "1 AS quantity", "0.0 AS discount")
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert quality.line_partitions(lines) == usual
+    monkeypatch.setattr(quality, "LINES_PER_TASK", 2)
+    assert quality.line_partitions(lines) == max(usual, 500)
+    tagged = quality.quarantine_order_lines(lines, lines, lines)
+    assert tagged.where("reason IS NULL").count() == 1000
