@@ -56,7 +56,8 @@ def write_sales_mart(spark: SparkSession, mart: DataFrame, name: str, path: str,
 
     Reports that group by order_id, or join with another table in as many buckets of it,
     read the table without a shuffle.  ``buckets`` should give files of some hundred
-    megabytes; by default there are as many as the session has shuffle partitions.
+    megabytes; by default there are as many as the session has shuffle partitions.  With
+    ``quality.line_partitions`` of the lines, the sales are stored as they were dealt out before.
     """
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     by_order = mart.repartition(buckets, "order_id").write.bucketBy(buckets, "order_id").sortBy("order_id")
