@@ -31,3 +31,13 @@ def test_multiset_equality(spark, rows, seed):
         assert ("drop" in equal) == (len(rows) == 0)
     ordered = {r.a for r in equal_pairs(pairs, df, by_position=True).collect()}
     assert ("same" in ordered) == (shuffled == rows)
+
+
+def test_rows_of_both_results_are_read_once(spark, scratch, capsys):
+    rows = [("a", 1, ["x", None]), ("a", 2, ["y", "1"]), ("k", 1, ["y", "1"]), ("k", 2, ["x", None]), ("b", 1, ["x", "null"]), ("b", 2, ["y", "1"])]
+    spark.createDataFrame(rows, "rid string, ordinal bigint, cells array<string>").write.parquet(f"{scratch}/rows")
+    pairs = spark.createDataFrame([("a", "k"), ("b", "k"), ("k", "a")], "a string, k string")
+    equal = equal_pairs(pairs, spark.read.parquet(f"{scratch}/rows"), by_position=False)
+    equal.explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 1
+    assert sorted(tuple(row) for row in equal.collect()) == [("a", "k"), ("k", "a")]
