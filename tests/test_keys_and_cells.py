@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sqlmarker import jobs
 from sqlmarker.functions.cells import stringify_rows
 from sqlmarker.plans import keys
-from sqlmarker.plans.execution import ResultStore, ordered_rows, run_statements
+from sqlmarker.plans.execution import ResultStore, exact_sum, ordered_rows, run_statements
 
 from tiny_school import write_school
 
@@ -75,3 +75,9 @@ def test_rows_of_keys_are_not_shuffled_to_number_them(spark, scratch, capsys):
     rows.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
     assert sorted((row.ordinal, row.cells) for row in rows.collect()) == [(i + 1, [str(i)]) for i in range(9)]
+
+
+def test_sums_of_hashes_are_exact_and_add_longs(spark):
+    numbers = [2**63 - 1, 2**63 - 1, -(2**63), -1, 0, 2**32, 2**62 + 7, -(2**31) - 5, 2**63 - 2]
+    total = spark.createDataFrame([(n,) for n in numbers], "n bigint").agg(exact_sum(F.col("n")).alias("total"))
+    assert total.first()["total"] == sum(numbers) and total.dtypes == [("total", "decimal(38,0)")]
